@@ -1,0 +1,25 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are broadcast. A calendar holds one row per
+# day and a store or product master one row per store or product, so real tables stay
+# far below it; anything larger falls back to a shuffled join.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the (already projected) side, so
+    it stays cheap even when the answer is no. Beyond the bound the side is returned
+    unchanged and Spark chooses a shuffled join, with adaptive execution free to
+    switch to a broadcast at run time if the real size turns out small.
+    """
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
