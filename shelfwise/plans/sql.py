@@ -1,9 +1,9 @@
 """Cross-check SQL for the jobs, one file per job in ``plans/sql/``.
 
 Each file is a single query over the source tables by their names (``pos_sales``,
-``inventory_snapshot``, ...), written independently of the DataFrame code and kept in
-portable SQL that both Spark and DuckDB run. The tests compare every job that has one
-with its SQL.
+``inventory_snapshot``, ...), written independently of the DataFrame code in DuckDB's
+SQL dialect, so an engine other than Spark states what each job must return. The
+tests compare every job that has one with its SQL.
 """
 
 from __future__ import annotations

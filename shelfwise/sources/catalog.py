@@ -28,7 +28,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
     """Register or refresh ``database.table`` as an external Parquet table over ``location``."""
     qualified = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(qualified).schema
         written = spark.read.parquet(location).schema
         if current == written:
