@@ -60,40 +60,71 @@ def null_fractions(df: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Distinct values per column, NULL counted as one value when present.
+def _value_text(name: str, dtype: T.DataType):
+    """A value's text form, equal exactly when the values are equal.
 
-    One small aggregation per column: Parquet reads only that column for it, partial
-    aggregation collapses repeats before the shuffle, and only distinct values move.
-    Values compare by type, so decimals compare by value and strings exactly.
+    Decimals print at their fixed scale, dates and timestamps in full, and floating
+    values have -0.0 folded into 0.0 first, as Spark's grouping does.
     """
-    parts = [
-        df.select(c).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-        .select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "n_distinct")
-        for c in df.columns
+    c = F.col(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
+def column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """Unpivot a table into (table_name, column_name, value text) rows, one per cell."""
+    cells = [
+        F.struct(F.lit(f.name).alias("column_name"), _value_text(f.name, f.dataType).alias("value"))
+        for f in df.schema.fields
     ]
-    return union_all(parts)
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
 
 
-def approx_distinct_counts(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column with HyperLogLog++ sketches.
+def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct values per table and column, NULL counted as one value when present.
+
+    All tables are unpivoted into one stream of (table, column, value) cells, so the
+    job is one scan per table and two aggregations in all: distinct cells first (partial
+    aggregation collapses repeats before the shuffle), then a count per column.
+    """
+    cells = union_all([column_values(df, name) for name, df in tables.items()])
+    distinct = cells.select("table_name", "column_name", "value").distinct()
+    return distinct.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
+def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
+    """Distinct values per column of one table, NULL counted as one value when present."""
+    return distinct_counts_of({table_name: df})
+
+
+def approx_distinct_counts_of(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values per table and column with HyperLogLog++ sketches.
 
     Each row is unpivoted into (column, 64-bit hash of the value) pairs and one sketch
-    is kept per column, so a single scan serves every column; sketches are merged
-    map-side and only one sketch per column and task is shuffled. The hash is
-    type-aware, so equal values hash alike whatever their type, and NULLs are skipped.
-    ``rsd`` is the relative standard deviation of each estimate.
+    is kept per column, so a single scan per table serves every column; sketches are
+    merged map-side and only one sketch per column and task is shuffled. The hash is
+    type-aware, so equal values hash alike, and NULLs are skipped. ``rsd`` is the
+    relative standard deviation of each estimate.
     """
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
-        for c in df.columns
-    ]
-    long = df.select(F.inline(F.array(*pairs)))
-    return long.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n_distinct_approx")).select(
-        F.lit(table_name).alias("table_name"), "column_name", "n_distinct_approx"
+    def hashed(df: DataFrame, name: str) -> DataFrame:
+        pairs = [
+            F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
+            for c in df.columns
+        ]
+        return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)))
+
+    cells = union_all([hashed(df, name) for name, df in tables.items()])
+    return cells.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("h", rsd).alias("n_distinct_approx")
     )
 
 
+def approx_distinct_counts(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values per column of one table."""
+    return approx_distinct_counts_of({table_name: df}, rsd)
+
+
 def duplicate_keys(df: DataFrame, keys, count_name: str = "unique_entries") -> DataFrame:
     """Key values held by more than one row, with their row count (NULL keys group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)

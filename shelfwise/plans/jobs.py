@@ -218,13 +218,13 @@ def fact_null_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values per column of the five source tables (NULL counted once)."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    return quality.union_all([quality.distinct_counts(df, name) for name, df in tables.items()])
+    return quality.distinct_counts_of(tables)
 
 
 def approx_distinct_counts_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values per column, one sketch pass per table."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    return quality.union_all([quality.approx_distinct_counts(df, name) for name, df in tables.items()])
+    return quality.approx_distinct_counts_of(tables)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

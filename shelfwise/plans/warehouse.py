@@ -16,13 +16,15 @@ import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfwise.operators.daily import daily_position
 from shelfwise.operators.weekly import FACT_COLUMNS, FACT_SCHEMA, weekly_fact
 from shelfwise.sources import catalog
 from shelfwise.sources.files import count_rows, overwrite_parquet
-from shelfwise.sources.landing import is_batch_complete
-from shelfwise.sources.tables import CALENDAR, INVENTORY, PRODUCT, SALES, STORE
+from shelfwise.sources.files import load_manifest
+from shelfwise.sources.landing import batch_manifest, is_batch_complete, list_landing_objects
+from shelfwise.sources.tables import CALENDAR, INVENTORY, PRODUCT, SALES, SHORT_NAMES, STORE
 
 # Published table names of the fact and the dimensions, and their sources.
 DIMENSION_TABLES = {"store": STORE, "product": PRODUCT, "calendar": CALENDAR}
@@ -77,3 +79,29 @@ def build_warehouse(spark: SparkSession, listing: DataFrame, tables: dict[str, D
         return spark.createDataFrame([], FACT_SCHEMA)
     paths = publish_warehouse(spark, tables, out_root, database)
     return spark.read.parquet(paths["fact"]).select(*FACT_COLUMNS)
+
+
+def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: str) -> dict[str, str]:
+    """Short table name to file URI for the run date's landed files (at most five rows)."""
+    rows = batch_manifest(listing, run_date, landing_root).collect()
+    return {r["table_name"]: r["uri"] for r in rows}
+
+
+def build_warehouse_from_landing(spark: SparkSession, landing_root: str, run_date: dt.date,
+                                 schemas: dict[str, T.StructType], out_root: str, database: str) -> DataFrame:
+    """The daily run over a real landing folder of dated CSV files.
+
+    Lists the folder's ``data/`` objects, gates the batch, loads each landed file with
+    its declared schema (``schemas`` is keyed by source table name), then builds,
+    publishes and registers as ``build_warehouse`` does. Returns no rows when the batch
+    is incomplete, having written nothing.
+    """
+    listing = list_landing_objects(spark, landing_root)
+    if not is_batch_complete(listing, run_date):
+        return spark.createDataFrame([], FACT_SCHEMA)
+    manifest = manifest_from_listing(listing, run_date, landing_root)
+    short_schemas = {SHORT_NAMES[name]: schema for name, schema in schemas.items()}
+    loaded = load_manifest(spark, manifest, short_schemas)
+    tables = {name: loaded[SHORT_NAMES[name]] for name in schemas}
+    paths = publish_warehouse(spark, tables, out_root, database)
+    return spark.read.parquet(paths["fact"]).select(*FACT_COLUMNS)

@@ -114,3 +114,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> str:
 def count_rows(df: DataFrame, label_name: str, label: str) -> DataFrame:
     """One row: the label and the row count of ``df`` (lazy; counts when run)."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias(label_name), "n_rows")
+
+
+def load_manifest(spark: SparkSession, manifest: dict[str, str],
+                  schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Load every file of a manifest (table name to path) with its table's declared schema."""
+    return {name: read_csv_declared(spark, path, schemas[name]) for name, path in manifest.items()}
+
+
+def csv_schema_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Inferred name, position and type of every column of headered CSV files."""
+    from shelfwise.operators.quality import schema_report
+
+    return schema_report(spark, {name: read_csv_infer(spark, path) for name, path in paths.items()})
