@@ -81,6 +81,17 @@ def column_values(df: DataFrame, table_name: str) -> DataFrame:
     return df.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
 
 
+def _every_column(tables: dict[str, DataFrame], counts: DataFrame, value: str) -> DataFrame:
+    """One row per table and column in schema order; columns of empty tables get 0."""
+    spark = next(iter(tables.values())).sparkSession
+    columns = spark.createDataFrame(
+        [(name, c, i) for name, df in tables.items() for i, c in enumerate(df.columns)],
+        "table_name string, column_name string, _pos int",
+    )
+    joined = columns.join(counts, ["table_name", "column_name"], "left")
+    return joined.select("table_name", "column_name", F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
+
+
 def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct values per table and column, NULL counted as one value when present.
 
@@ -90,7 +101,8 @@ def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
     """
     cells = union_all([column_values(df, name) for name, df in tables.items()])
     distinct = cells.select("table_name", "column_name", "value").distinct()
-    return distinct.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counts = distinct.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return _every_column(tables, counts, "n_distinct")
 
 
 def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -115,9 +127,10 @@ def approx_distinct_counts_of(tables: dict[str, DataFrame], rsd: float = 0.01) -
         return df.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs)))
 
     cells = union_all([hashed(df, name) for name, df in tables.items()])
-    return cells.groupBy("table_name", "column_name").agg(
+    counts = cells.groupBy("table_name", "column_name").agg(
         F.approx_count_distinct("h", rsd).alias("n_distinct_approx")
     )
+    return _every_column(tables, counts, "n_distinct_approx")
 
 
 def approx_distinct_counts(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:

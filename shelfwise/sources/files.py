@@ -26,6 +26,11 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On read, only an unquoted empty field is NULL; a quoted empty field ("") stays an empty
+# string, as written. Spark's reader would otherwise turn both into NULL, because its
+# default NULL text is the empty string; a NUL character never occurs in the data.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV at ``path``, replacing what was there."""
@@ -38,12 +43,12 @@ def read_csv_infer(spark: SparkSession, path: str) -> DataFrame:
     Inference costs an extra pass over the file and may narrow integers or read money
     as floating point; production loads should declare schemas (``read_csv_declared``).
     """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header line (reads only the start of the first file)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,7 +67,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> D
     by_name = {f.name: f for f in schema.fields}
     file_schema = T.StructType([by_name[n] for n in header])
     df = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(file_schema)
