@@ -323,3 +323,36 @@ def grid_density(inventory: DataFrame, calendar: DataFrame, product: DataFrame,
         return F.max(F.when(F.col("what") == what, F.col("n")))
 
     return counts.agg(ratio(n("fact"), n("weeks") * n("products") * n("stores")).alias("ratio"))
+
+
+def stock_flag_conflicts(inventory: DataFrame) -> DataFrame:
+    """Stock counts whose out-of-stock flag disagrees with the on-hand count.
+
+    ``flagged_out_with_stock``: flag 1 while on-hand is positive;
+    ``out_without_flag``: flag 0 while on-hand is 0 or negative. Rows with a NULL flag
+    or count cannot disagree and are left out. A row filter, so no shuffle.
+    """
+    on_hand = F.col("inventory_on_hand_qty")
+    flag = F.col("out_of_stock_flg")
+    conflict = (
+        F.when((flag == 1) & (on_hand > 0), F.lit("flagged_out_with_stock"))
+        .when((flag == 0) & (on_hand <= 0), F.lit("out_without_flag"))
+    )
+    return inventory.select(
+        "cal_dt", "prod_key", "store_key", "inventory_on_hand_qty", "out_of_stock_flg", conflict.alias("conflict")
+    ).filter(F.col("conflict").isNotNull())
+
+
+def inventory_recounts(inventory: DataFrame) -> DataFrame:
+    """Day, product and store keys counted more than once with different on-hand values.
+
+    Exact repeats of a row are not recounts; a key whose rows disagree on on-hand is.
+    """
+    keys = ("cal_dt", "prod_key", "store_key")
+    per_key = inventory.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("inventory_on_hand_qty").alias("n_on_hand_values"),
+        F.min("inventory_on_hand_qty").alias("min_on_hand"),
+        F.max("inventory_on_hand_qty").alias("max_on_hand"),
+    )
+    return per_key.filter(F.col("n_on_hand_values") > 1)

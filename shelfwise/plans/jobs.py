@@ -378,3 +378,13 @@ def catalog_scan(spark: SparkSession, data_dir: str, out_root: str | None = None
     fact_path = overwrite_parquet(weekly_fact(spark, data_dir), posixpath.join(out_root, "fact"))
     catalog.register_tables(spark, database, {"fact": fact_path}, posixpath.join(out_root, f"{database}.db"))
     return catalog.catalog_scan(spark, database, "fact").select(*weekly_ops.FACT_COLUMNS)
+
+
+def stock_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock counts whose out-of-stock flag disagrees with the on-hand count."""
+    return quality.stock_flag_conflicts(read_table(spark, data_dir, INVENTORY))
+
+
+def inventory_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys counted more than once with different on-hand values."""
+    return quality.inventory_recounts(read_table(spark, data_dir, INVENTORY))
