@@ -2,10 +2,11 @@
 
 from shelfwise.functions.columns import (
     as_double,
+    exact_sum,
     is_missing,
     ratio,
     us_state_code,
 )
 from shelfwise.functions.joins import broadcast_if_small
 
-__all__ = ["as_double", "is_missing", "ratio", "us_state_code", "broadcast_if_small"]
+__all__ = ["as_double", "exact_sum", "is_missing", "ratio", "us_state_code", "broadcast_if_small"]

@@ -45,3 +45,26 @@ def us_state_code(state: Column | str) -> Column:
     """``US-`` followed by the state code as stored; NULL when the code is NULL."""
     col = F.col(state) if isinstance(state, str) else state
     return F.concat(F.lit("US-"), col)
+
+
+MAX_LONG_DIGITS = 18
+
+
+def exact_sum(df, name: str) -> Column:
+    """Exact sum of a money column that stays on Spark's fast, long-based path.
+
+    Spark sums ``decimal(p, s)`` into ``decimal(p + 10, s)``; past 18 digits that no
+    longer fits in a 64-bit integer and every addition becomes a BigDecimal operation,
+    several times slower. A decimal of up to 18 digits is summed here as its unscaled
+    64-bit integer (cents for ``decimal(18, 2)``), and the total is returned as
+    ``decimal(18, s)``: exact, and any total below 10^(18 - s) fits, far beyond real
+    money sums. A larger total fails under ANSI mode instead of going wrong quietly.
+    Other types are summed as they are.
+    """
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= MAX_LONG_DIGITS:
+        factor = 10 ** dtype.scale
+        unscaled = (F.col(name) * F.lit(factor)).cast("long")
+        total = F.sum(unscaled).cast(T.DecimalType(MAX_LONG_DIGITS, 0)) / F.lit(factor)
+        return total.cast(T.DecimalType(MAX_LONG_DIGITS, dtype.scale))
+    return F.sum(name)

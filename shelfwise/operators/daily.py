@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import exact_sum
 from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 SALES_KEYS = ("trans_dt", "prod_key", "store_key")
@@ -64,9 +65,13 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
     A NULL product forms its own group; repeated lines count each time; NULL costs
     are skipped, so a group's cost is NULL only when all its costs are. Returns and
-    price adjustments are summed as they are.
+    price adjustments are summed as they are. Money sums are exact (``exact_sum``).
     """
-    return sales.groupBy(*SALES_KEYS).agg(*[F.sum(m).alias(m) for m in SALES_MEASURES])
+    return sales.groupBy(*SALES_KEYS).agg(
+        F.sum("sales_qty").alias("sales_qty"),
+        exact_sum(sales, "sales_amt").alias("sales_amt"),
+        exact_sum(sales, "sales_cost").alias("sales_cost"),
+    )
 
 
 def calendar_days(calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

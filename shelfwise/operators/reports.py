@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import us_state_code
+from shelfwise.functions.columns import exact_sum, us_state_code
 from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
 from shelfwise.operators.weekly import FACT_COLUMNS, FACT_KEYS, fact_output
@@ -53,7 +53,7 @@ def state_sales_summary(fact: DataFrame, store: DataFrame, max_rows: int = DEFAU
     """
     geo = report_geography(fact, store, max_rows)
     return geo.groupBy("state_code").agg(
-        F.sum("total_sales_amt").cast("double").alias("total_sales_amt"),
+        exact_sum(geo, "total_sales_amt").cast("double").alias("total_sales_amt"),
         F.sum("no_stock_instances").alias("no_stock_instances"),
         F.count(F.lit(1)).alias("n_rows"),
     )
@@ -176,9 +176,10 @@ def late_arrival_profile(sales: DataFrame) -> DataFrame:
     """
     load_day = F.floor(F.unix_micros("load_ts") / F.lit(MICROS_PER_DAY))
     days_late = (load_day - F.unix_date("trans_dt")).cast("int")
-    return sales.withColumn("days_late", days_late).groupBy("days_late").agg(
+    dated = sales.withColumn("days_late", days_late)
+    return dated.groupBy("days_late").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum("sales_amt").cast("double").alias("total_sales_amt"),
+        exact_sum(dated, "sales_amt").cast("double").alias("total_sales_amt"),
         F.count_distinct("trans_dt").alias("n_dates"),
     )
 

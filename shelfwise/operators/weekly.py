@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import ratio
+from shelfwise.functions.columns import exact_sum, ratio
 
 FACT_KEYS = ("yr_wk_num", "prod_key", "store_key")
 DAYS_PER_WEEK = 7
@@ -73,13 +73,13 @@ def weekly_measures(daily: DataFrame) -> DataFrame:
     """
     agg = daily.groupBy(*FACT_KEYS).agg(
         F.sum("sales_qty").alias("total_sales_qty"),
-        F.sum("sales_amt").alias("total_sales_amt"),
+        exact_sum(daily, "sales_amt").alias("total_sales_amt"),
         F.avg("eow_stock_level").alias("eow_stock_level"),
         F.avg("eow_stock_on_order").alias("eow_stock_on_order"),
-        F.sum("sales_cost").alias("total_sales_cost"),
+        exact_sum(daily, "sales_cost").alias("total_sales_cost"),
         F.sum("low_stock_impact").alias("total_low_stock_impact"),
         F.sum("potential_low_stock_impact").alias("potential_low_stock_impact"),
-        F.sum("no_stock_impact").alias("no_stock_impact"),
+        exact_sum(daily, "no_stock_impact").alias("no_stock_impact"),
         F.sum("low_stock_flg").alias("low_stock_instances"),
         F.sum("out_of_stock_flg").alias("no_stock_instances"),
     )
