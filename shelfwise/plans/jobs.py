@@ -388,3 +388,24 @@ def stock_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys counted more than once with different on-hand values."""
     return quality.inventory_recounts(read_table(spark, data_dir, INVENTORY))
+
+
+def collapse_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report's week month, computed the long way: join every calendar day
+    of each fact row's week, then average the months back per fact key."""
+    fanned = fact_calendar_fanout(spark, data_dir).withColumnRenamed("mnth_num", "month")
+    return reports.collapse_fanout(fanned)
+
+
+# Repeated day keys of the daily position, written as SQL over a named view.
+DUPLICATE_DAY_KEYS_SQL = """
+SELECT cal_dt, prod_key, store_key, COUNT(*) AS unique_entries
+FROM daily_position
+GROUP BY 1, 2, 3
+HAVING COUNT(*) > 1
+"""
+
+
+def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily position named as a temporary view and queried with SQL."""
+    return catalog.sql_over_views(spark, {"daily_position": _position(spark, data_dir)}, DUPLICATE_DAY_KEYS_SQL)

@@ -100,3 +100,19 @@ def test_geography_keeps_state_text(spark):
                reports.state_sales_summary(fact, store).collect()}
     assert summary == {"US- ny": (2, 0), None: (2, 1)}
     assert fact.filter(F.col("store_key").isNull()).count() == 1
+
+
+def test_estimates_lie_within_five_percent_of_exact_counts(spark, sf001):
+    from shelfwise.plans import jobs
+    from shelfwise.sources.tables import SOURCE_TABLES, read_tables
+
+    tables = read_tables(spark, sf001, SOURCE_TABLES)
+    exact = {}
+    for name, df in tables.items():
+        row = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first()
+        exact.update({(name, c): row[c] for c in df.columns})
+    approx = {(r["table_name"], r["column_name"]): r["n_distinct_approx"]
+              for r in jobs.approx_distinct_counts_per_column(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
