@@ -151,9 +151,10 @@ def saturday_stock_rows(inventory: DataFrame, calendar: DataFrame, eow_day: int
 def sales_without_inventory(sales_by_day: DataFrame, inventory: DataFrame) -> DataFrame:
     """Daily sales sums that no stock count matches, which the weekly fact drops.
 
-    Groups with a NULL key never match and so always appear.
+    Groups with a NULL key never match and so always appear. The sums are compared
+    with distinct count keys, so a key counted many times collapses map-side.
     """
-    counts = inventory.select(*POSITION_KEYS).withColumnRenamed("cal_dt", "trans_dt")
+    counts = inventory.select(*POSITION_KEYS).withColumnRenamed("cal_dt", "trans_dt").distinct()
     return sales_by_day.join(counts, list(SALES_KEYS), "left_anti")
 
 
