@@ -1,7 +1,6 @@
 """Column expressions and join helpers used across the operators."""
 
 from shelfwise.functions.columns import (
-    as_double,
     exact_sum,
     is_missing,
     ratio,
@@ -9,4 +8,4 @@ from shelfwise.functions.columns import (
 )
 from shelfwise.functions.joins import broadcast_if_small
 
-__all__ = ["as_double", "exact_sum", "is_missing", "ratio", "us_state_code", "broadcast_if_small"]
+__all__ = ["exact_sum", "is_missing", "ratio", "us_state_code", "broadcast_if_small"]

@@ -27,12 +27,6 @@ def is_missing(name: str, dtype: T.DataType) -> Column:
     return c.isNull()
 
 
-def as_double(c: Column | str) -> Column:
-    """Cast to double; decimal sums are cast only at the end so they stay exact."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast("double")
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Floating-point quotient that is NULL when the denominator is 0 or NULL.
 

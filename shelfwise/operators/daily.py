@@ -17,12 +17,12 @@ Steps, in the order the weekly fact needs them:
 Plan: the sums are partially aggregated before their shuffle, and the join reuses that
 shuffle's partitioning on (date, product, store); the stock counts are shuffled once
 on the same keys. The calendar side is broadcast after a size check. Money stays
-decimal here so weekly sums are exact; casts to double happen on output.
+decimal (summed exactly, see ``exact_sum``); casts to double happen on output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_sum
@@ -50,16 +50,6 @@ DAILY_COLUMNS = (
     "yr_wk_num",
 )
 
-STOCK_MEASURES = (
-    "eow_stock_level",
-    "eow_stock_on_order",
-    "low_stock_flg",
-    "low_stock_impact",
-    "potential_low_stock_impact",
-    "no_stock_impact",
-)
-
-
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Receipt lines summed per business date, product and store.
 
@@ -154,8 +144,3 @@ def money_to_double(df: DataFrame, columns) -> DataFrame:
 def daily_stock_position_output(daily: DataFrame) -> DataFrame:
     """The daily position with money as double, the published form."""
     return money_to_double(daily, ("sales_amt", "sales_cost", "no_stock_impact"))
-
-
-def is_end_of_week(eow_day: int = END_OF_WEEK_DAY) -> Column:
-    """True on the last weekday of a retail week."""
-    return F.col("day_of_wk_num") == F.lit(eow_day)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import exact_sum, us_state_code
 from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
-from shelfwise.operators.weekly import FACT_COLUMNS, FACT_KEYS, fact_output
+from shelfwise.operators.weekly import FACT_COLUMNS, FACT_KEYS
 
 REPORT_DECIMALS = 5
 
@@ -183,8 +183,3 @@ def late_arrival_profile(sales: DataFrame) -> DataFrame:
         exact_sum(dated, "sales_amt").cast("double").alias("total_sales_amt"),
         F.count_distinct("trans_dt").alias("n_dates"),
     )
-
-
-def published_fact(fact_exact: DataFrame) -> DataFrame:
-    """The published fact types from a fact with exact money."""
-    return fact_output(fact_exact)
