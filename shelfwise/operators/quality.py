@@ -61,24 +61,37 @@ def null_fractions(df: DataFrame, stage: str) -> DataFrame:
     )
 
 
-def _value_text(name: str, dtype: T.DataType):
-    """A value's text form, equal exactly when the values are equal.
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+_SLOTS = (("l", "long"), ("d", "double"), ("dt", "date"), ("ts", "timestamp"), ("s", "string"))
 
-    Decimals print at their fixed scale, dates and timestamps in full, and floating
-    values have -0.0 folded into 0.0 first, as Spark's grouping does.
+
+def _value_slots(field: T.StructField):
+    """A cell's value in a typed slot, so that cells of any column share one layout.
+
+    Integers and booleans go to a 64-bit slot, as do decimals of up to 18 digits (as
+    their unscaled value, one-to-one within a column); floating values, dates and
+    timestamps keep their own slots; anything else is compared as text. Spark's
+    grouping already treats -0.0 as 0.0 and all NaNs as one value.
     """
-    c = F.col(name)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        c = c + F.lit(0.0)
-    return c.cast("string")
+    c, dtype = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(dtype, _INTEGRAL):
+        slot, value = "l", c.cast("long")
+    elif isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
+        slot, value = "l", (c * F.lit(10 ** dtype.scale)).cast("long")
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        slot, value = "d", c.cast("double")
+    elif isinstance(dtype, T.DateType):
+        slot, value = "dt", c
+    elif isinstance(dtype, T.TimestampType):
+        slot, value = "ts", c
+    else:
+        slot, value = "s", c.cast("string")
+    return [(value if name == slot else F.lit(None).cast(kind)).alias(name) for name, kind in _SLOTS]
 
 
 def column_values(df: DataFrame, table_name: str) -> DataFrame:
-    """Unpivot a table into (table_name, column_name, value text) rows, one per cell."""
-    cells = [
-        F.struct(F.lit(f.name).alias("column_name"), _value_text(f.name, f.dataType).alias("value"))
-        for f in df.schema.fields
-    ]
+    """Unpivot a table into (table_name, column_name, typed value slots), one row per cell."""
+    cells = [F.struct(F.lit(f.name).alias("column_name"), *_value_slots(f)) for f in df.schema.fields]
     return df.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
 
 
@@ -101,7 +114,7 @@ def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
     aggregation collapses repeats before the shuffle), then a count per column.
     """
     cells = union_all([column_values(df, name) for name, df in tables.items()])
-    distinct = cells.select("table_name", "column_name", "value").distinct()
+    distinct = cells.distinct()
     counts = distinct.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     return _every_column(tables, counts, "n_distinct")
 
