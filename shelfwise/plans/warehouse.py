@@ -24,6 +24,7 @@ from shelfwise.sources import catalog
 from shelfwise.sources.files import count_rows, overwrite_parquet
 from shelfwise.sources.files import load_manifest
 from shelfwise.sources.landing import batch_manifest, is_batch_complete, list_landing_objects
+from shelfwise.sources.schemas import source_schemas
 from shelfwise.sources.tables import CALENDAR, INVENTORY, PRODUCT, SALES, SHORT_NAMES, STORE
 
 # Published table names of the fact and the dimensions, and their sources.
@@ -88,14 +89,16 @@ def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: s
 
 
 def build_warehouse_from_landing(spark: SparkSession, landing_root: str, run_date: dt.date,
-                                 schemas: dict[str, T.StructType], out_root: str, database: str) -> DataFrame:
+                                 out_root: str, database: str,
+                                 schemas: dict[str, T.StructType] | None = None) -> DataFrame:
     """The daily run over a real landing folder of dated CSV files.
 
     Lists the folder's ``data/`` objects, gates the batch, loads each landed file with
-    its declared schema (``schemas`` is keyed by source table name), then builds,
-    publishes and registers as ``build_warehouse`` does. Returns no rows when the batch
-    is incomplete, having written nothing.
+    its declared schema (``schemas`` is keyed by source table name and defaults to
+    ``sources.schemas``), then builds, publishes and registers as ``build_warehouse``
+    does. Returns no rows when the batch is incomplete, having written nothing.
     """
+    schemas = schemas or source_schemas()
     listing = list_landing_objects(spark, landing_root)
     if not is_batch_complete(listing, run_date):
         return spark.createDataFrame([], FACT_SCHEMA)

@@ -76,14 +76,20 @@ def test_run_from_a_landing_folder(spark, scratch_dir):
     tables = read_tables(spark, data_dir, SOURCE_TABLES)
     landing_root = os.path.join(scratch_dir, "landing")
     files.stage_dated_csv(tables, os.path.join(landing_root, "data"), RUN, SHORT_NAMES)
-    schemas = {name: df.schema for name, df in tables.items()}
     db = _db()
-    result = warehouse.build_warehouse_from_landing(
-        spark, landing_root, RUN, schemas, os.path.join(scratch_dir, "wh"), db)
+    result = warehouse.build_warehouse_from_landing(spark, landing_root, RUN, os.path.join(scratch_dir, "wh"), db)
     expected = weekly_fact(daily_position(tables["pos_sales"], tables["inventory_snapshot"], tables["biz_calendar"]))
     assert_same_rows(result, expected.columns, [tuple(r) for r in expected.collect()])
     late = warehouse.build_warehouse_from_landing(
-        spark, landing_root, RUN + dt.timedelta(days=1), schemas, os.path.join(scratch_dir, "wh2"), _db())
+        spark, landing_root, RUN + dt.timedelta(days=1), os.path.join(scratch_dir, "wh2"), _db())
     assert late.count() == 0
     catalog.drop_database(spark, db)
 
+
+
+def test_declared_schemas_match_the_tables(spark, sf001):
+    from shelfwise.sources.schemas import source_schemas
+
+    for name, schema in source_schemas().items():
+        found = read_tables(spark, sf001, (name,))[name].schema
+        assert [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in schema.fields]
