@@ -20,7 +20,14 @@ def shared_root(spark: SparkSession) -> str:
 
     Raises when a cluster session has none, rather than writing to one machine's disk.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no context object; only its settings are visible.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("Set spark.checkpoint.dir to a folder shared by the cluster.") from None
+        return root
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
