@@ -157,9 +157,25 @@ def duplicate_keys(df: DataFrame, keys, count_name: str = "unique_entries") -> D
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
 
 
-def row_count(df: DataFrame, table_name: str) -> DataFrame:
-    """``table_name`` and ``n_rows``, repeated rows included."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(table_name).alias("table_name"), "n_rows")
+def row_count(df: DataFrame, table_name: str, condition=None) -> DataFrame:
+    """``table_name`` and ``n_rows``, repeated rows included; only rows meeting ``condition`` if given."""
+    n = F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    return df.agg(n.alias("n_rows")).select(F.lit(table_name).alias("table_name"), "n_rows")
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` (pushed to the scan when it can be)."""
+    return df.filter(F.col(column) == F.lit(value))
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns in place, keeping the column order."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a column; NULL is one of them when present."""
+    return df.select(column).distinct()
 
 
 def date_range(df: DataFrame, column: str, table_name: str) -> DataFrame:

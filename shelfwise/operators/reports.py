@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import exact_sum, us_state_code
 from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
+from shelfwise.operators.quality import filter_equals
 from shelfwise.operators.weekly import FACT_COLUMNS, FACT_KEYS
 
 REPORT_DECIMALS = 5
@@ -23,9 +24,16 @@ def fact_in_key_order(fact: DataFrame) -> DataFrame:
     return fact.orderBy(*[F.asc_nulls_last(k) for k in FACT_KEYS])
 
 
+def preview(df: DataFrame, n: int, order_by=None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order (NULLs last) when given so the rows repeat."""
+    if order_by:
+        df = df.orderBy(*[F.asc_nulls_last(c) for c in order_by])
+    return df.limit(n)
+
+
 def fact_preview(fact: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` fact rows in key order (a top-n, not a full sort)."""
-    return fact_in_key_order(fact).limit(n)
+    return preview(fact, n, FACT_KEYS)
 
 
 def fact_left_store(fact: DataFrame, store: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -122,9 +130,14 @@ def fact_unknown_dimension_keys(
     return flagged.filter(F.col("missing_product") | F.col("missing_store"))
 
 
+def sorted_distinct(df: DataFrame, column: str) -> DataFrame:
+    """A column's distinct values in ascending order, NULL first (deduplicated, then sorted)."""
+    return df.select(column).distinct().orderBy(F.asc_nulls_first(column))
+
+
 def store_state_codes(store: DataFrame) -> DataFrame:
     """Distinct state codes exactly as stored, ascending by code point, NULL first."""
-    return store.select("prov_state_cd").distinct().orderBy(F.asc_nulls_first("prov_state_cd"))
+    return sorted_distinct(store, "prov_state_cd")
 
 
 def dimension_duplicate_keys(product: DataFrame, store: DataFrame) -> DataFrame:
@@ -141,7 +154,7 @@ def saturday_stock_rows(inventory: DataFrame, calendar: DataFrame, eow_day: int
                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Stock counts taken on the last weekday, with their week; dates off the calendar excluded."""
     eow = broadcast_if_small(
-        calendar.filter(F.col("day_of_wk_num") == eow_day).select("cal_dt", "yr_wk_num"), max_rows
+        filter_equals(calendar, "day_of_wk_num", eow_day).select("cal_dt", "yr_wk_num"), max_rows
     )
     return inventory.join(eow, "cal_dt", "inner").select(
         "cal_dt", "prod_key", "store_key", "inventory_on_hand_qty", "inventory_on_order_qty", "yr_wk_num"

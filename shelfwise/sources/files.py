@@ -88,6 +88,22 @@ def stage_dated_csv(tables: dict[str, DataFrame], landing_dir: str, run_date: dt
     return paths
 
 
+def copy_mid_snapshots(spark: SparkSession, source_dir: str, landing_dir: str, run_date: dt.date,
+                       tables=("calendar", "inventory", "product", "sales", "store")) -> dict[str, str]:
+    """Land each ``{table}_mid.csv`` of ``source_dir`` as ``{table}_{YYYY-MM-DD}.csv``.
+
+    Files are read with every column as text and written back unchanged, so no value
+    is reinterpreted on the way; only the ``_mid`` suffix of the name is replaced.
+    """
+    paths = {}
+    for table in tables:
+        source = posixpath.join(source_dir, f"{table}_mid.csv")
+        target = posixpath.join(landing_dir, f"{table}_{run_date.isoformat()}.csv")
+        write_csv(spark.read.options(**CSV_READ_OPTIONS).csv(source), target)
+        paths[table] = target
+    return paths
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Replace the Parquet table at ``path`` with ``df``; only this write remains.
 

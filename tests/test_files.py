@@ -83,3 +83,18 @@ def test_replace_partitions_touches_only_given_weeks(spark, scratch_dir):
                              path, "yr_wk_num")
     got = sorted((r.yr_wk_num or 0, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(0, 31), (1, 10), (2, 21), (2, 22)]
+
+
+def test_mid_snapshots_land_under_dated_names(spark, scratch_dir):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    source = os.path.join(scratch_dir, "upload")
+    for table in ("calendar", "inventory", "product", "sales", "store"):
+        files.write_csv(df, os.path.join(source, f"{table}_mid.csv"))
+    landing_dir = os.path.join(scratch_dir, "landing", "data")
+    paths = files.copy_mid_snapshots(spark, source, landing_dir, dt.date(2024, 2, 10))
+    assert sorted(os.path.basename(p) for p in paths.values()) == [
+        "calendar_2024-02-10.csv", "inventory_2024-02-10.csv", "product_2024-02-10.csv",
+        "sales_2024-02-10.csv", "store_2024-02-10.csv",
+    ]
+    back = files.read_csv_declared(spark, paths["product"], SCHEMA)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)

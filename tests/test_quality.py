@@ -116,3 +116,14 @@ def test_estimates_lie_within_five_percent_of_exact_counts(spark, sf001):
     assert set(approx) == set(exact)
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n, (key, approx[key], n)
+
+
+def test_small_generic_operators(spark):
+    df = spark.createDataFrame([(1, "6"), (2, None), (2, "6")], "k int, d string")
+    assert quality.filter_equals(df, "k", 2).count() == 2
+    cast = quality.cast_columns(df, {"d": "int"})
+    assert cast.columns == ["k", "d"] and dict(cast.dtypes)["d"] == "int"
+    assert sorted((r.d or "") for r in quality.distinct_values(df, "d").collect()) == ["", "6"]
+    assert [r.d for r in reports.sorted_distinct(df, "d").collect()] == [None, "6"]
+    assert [r.k for r in reports.preview(df, 2, ["k"]).collect()] == [1, 2]
+    assert quality.row_count(df, "t", F.col("k") == 2).first()["n_rows"] == 2
