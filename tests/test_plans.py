@@ -78,3 +78,32 @@ def test_full_outer_match_avoids_a_full_outer_join(spark, sf001, large_input_pla
     # The daily sums are read from their checkpoint; the receipt lines are not rescanned.
     assert "pos_sales" not in plan
     assert operators(plan, "Exchange") == 2
+
+
+WRITING_JOBS = {
+    "warehouse_build", "dimension_passthrough", "stage_dated_snapshot", "parquet_overwrite",
+    "catalog_register", "catalog_scan",
+}
+
+
+def read_only_jobs():
+    import inspect
+
+    return sorted(
+        name for name, fn in vars(jobs).items()
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+        and name not in WRITING_JOBS and inspect.signature(fn).return_annotation == "DataFrame"
+    )
+
+
+# HyperLogLog++ is an imperative aggregate, which Spark runs without code generation.
+WITHOUT_CODEGEN = {"approx_distinct_counts_per_column"}
+
+
+@pytest.mark.parametrize("name", read_only_jobs())
+def test_no_python_runs_per_row(spark, sf001, name, large_input_planning):
+    plan = plan_text(getattr(jobs, name)(spark, sf001))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan
+    if name not in WITHOUT_CODEGEN:
+        assert "[codegen id" in plan or "LocalTableScan" in plan
