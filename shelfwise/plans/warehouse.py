@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from shelfwise.operators.daily import daily_position
 from shelfwise.operators.weekly import FACT_COLUMNS, FACT_SCHEMA, weekly_fact
+from shelfwise.plans.incremental import publish_fact_by_week, refresh_weeks
 from shelfwise.sources import catalog
 from shelfwise.sources.files import count_rows, overwrite_parquet
 from shelfwise.sources.files import load_manifest
@@ -59,13 +60,22 @@ def build_fact(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                      database: str | None = None) -> dict[str, str]:
-    """Build the fact, write it and the dimensions, then register all four if asked."""
+                      database: str | None = None, partition_fact_by_week: bool = False) -> dict[str, str]:
+    """Build the fact, write it and the dimensions, then register all four if asked.
+
+    With ``partition_fact_by_week`` the fact is written in one folder per week, which
+    lets dashboards prune by week and ``refresh_late_lines`` replace single weeks in
+    place; laying the files out by week costs one more shuffle of the fact.
+    """
     fact = build_fact(tables)
     dims = {published: tables[source] for published, source in DIMENSION_TABLES.items()}
     for df in (fact, *dims.values()):
         df.schema  # analyse every plan before writing anything
-    paths = {"fact": overwrite_parquet(fact, posixpath.join(out_root, "fact"))}
+    fact_path = posixpath.join(out_root, "fact")
+    if partition_fact_by_week:
+        paths = {"fact": publish_fact_by_week(fact, fact_path)}
+    else:
+        paths = {"fact": overwrite_parquet(fact, fact_path)}
     for published, df in dims.items():
         paths[published] = overwrite_parquet(df, posixpath.join(out_root, published))
     if database:
@@ -74,14 +84,29 @@ def publish_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_roo
 
 
 def build_warehouse(spark: SparkSession, listing: DataFrame, tables: dict[str, DataFrame],
-                    run_date: dt.date, out_root: str, database: str) -> DataFrame:
+                    run_date: dt.date, out_root: str, database: str,
+                    partition_fact_by_week: bool = False) -> DataFrame:
     """The gated daily run; returns the published fact, or no rows if the batch is incomplete."""
     if not is_batch_complete(listing, run_date):
         return spark.createDataFrame([], FACT_SCHEMA)
-    paths = publish_warehouse(spark, tables, out_root, database)
+    paths = publish_warehouse(spark, tables, out_root, database, partition_fact_by_week)
     return spark.read.parquet(paths["fact"]).select(*FACT_COLUMNS)
 
 
+def refresh_late_lines(spark: SparkSession, out_root: str, database: str, new_lines: DataFrame,
+                       tables: dict[str, DataFrame]) -> list:
+    """Fold late receipt lines into a published, week-partitioned fact in place.
+
+    ``tables`` holds the source tables with every line (``new_lines`` among them).
+    Only the weeks the new lines touch are rebuilt and replaced; the catalog then picks
+    up the replaced and any new week folders. Returns the touched weeks.
+    """
+    fact_path = posixpath.join(out_root, "fact")
+    weeks = refresh_weeks(spark, fact_path, new_lines, tables[SALES], tables[INVENTORY], tables[CALENDAR])
+    catalog.register_table(spark, database, "fact", fact_path)
+    return weeks
+
+
 def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: str) -> dict[str, str]:
     """Short table name to file URI for the run date's landed files (at most five rows)."""
     rows = batch_manifest(listing, run_date, landing_root).collect()
@@ -90,7 +115,8 @@ def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: s
 
 def build_warehouse_from_landing(spark: SparkSession, landing_root: str, run_date: dt.date,
                                  out_root: str, database: str,
-                                 schemas: dict[str, T.StructType] | None = None) -> DataFrame:
+                                 schemas: dict[str, T.StructType] | None = None,
+                                 partition_fact_by_week: bool = False) -> DataFrame:
     """The daily run over a real landing folder of dated CSV files.
 
     Lists the folder's ``data/`` objects, gates the batch, loads each landed file with
@@ -106,5 +132,5 @@ def build_warehouse_from_landing(spark: SparkSession, landing_root: str, run_dat
     short_schemas = {SHORT_NAMES[name]: schema for name, schema in schemas.items()}
     loaded = load_manifest(spark, manifest, short_schemas)
     tables = {name: loaded[SHORT_NAMES[name]] for name in schemas}
-    paths = publish_warehouse(spark, tables, out_root, database)
+    paths = publish_warehouse(spark, tables, out_root, database, partition_fact_by_week)
     return spark.read.parquet(paths["fact"]).select(*FACT_COLUMNS)

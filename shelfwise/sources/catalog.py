@@ -25,18 +25,31 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
 
 
+def _is_partitioned(spark: SparkSession, database: str, table: str) -> bool:
+    return any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}"))
+
+
 def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Register or refresh ``database.table`` as an external Parquet table over ``location``."""
+    """Register or refresh ``database.table`` as an external Parquet table over ``location``.
+
+    A table partitioned in its folders (``col=value/``) is registered with that
+    partition column, and its partitions are recovered from the folders, including
+    ones added since the last registration, so readers prune by partition. A
+    partitioned table that moves to a new folder is re-created, so no partition entry
+    keeps pointing at the old files.
+    """
     qualified = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(qualified).schema
         written = spark.read.parquet(location).schema
-        if current == written:
+        if current == written and not _is_partitioned(spark, database, table):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
             spark.sql(f"REFRESH TABLE {qualified}")
             return
         spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_literal(location)}")
+    if _is_partitioned(spark, database, table):
+        spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.sql(f"REFRESH TABLE {qualified}")
 
 

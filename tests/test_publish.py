@@ -93,3 +93,24 @@ def test_declared_schemas_match_the_tables(spark, sf001):
     for name, schema in source_schemas().items():
         found = read_tables(spark, sf001, (name,))[name].schema
         assert [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_week_partitioned_fact_is_refreshed_in_place(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    tables = read_tables(spark, odd)
+    lines = tables["pos_sales"]
+    cutoff = lines.agg(F.percentile_approx(F.unix_micros("load_ts"), 0.85).alias("m")).first()["m"]
+    early = {**tables, "pos_sales": lines.filter(F.unix_micros("load_ts") < cutoff)}
+    late = lines.filter(F.unix_micros("load_ts") >= cutoff)
+    out, db = os.path.join(scratch_dir, "wh"), _db()
+    warehouse.publish_warehouse(spark, early, out, db, partition_fact_by_week=True)
+    before = catalog.catalog_scan(spark, db, "fact").count()
+    assert before == weekly_fact(daily_position(early["pos_sales"], tables["inventory_snapshot"],
+                                                tables["biz_calendar"])).count()
+    weeks = warehouse.refresh_late_lines(spark, out, db, late, tables)
+    assert weeks
+    expected = weekly_fact(daily_position(lines, tables["inventory_snapshot"], tables["biz_calendar"]))
+    got = catalog.catalog_scan(spark, db, "fact").select(*expected.columns)
+    assert_same_rows(got, expected.columns, [tuple(r) for r in expected.collect()])
+    catalog.drop_database(spark, db)
