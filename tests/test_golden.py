@@ -110,3 +110,18 @@ def test_quarantines(t):
     assert [(r["trans_dt"].isoformat(), r["prod_key"], r["store_key"]) for r in dropped] == [("2024-02-08", 20, 1)]
     outside = reports.inventory_outside_calendar(t["inventory_snapshot"], t["biz_calendar"]).collect()
     assert [(r["cal_dt"].isoformat(), r["n_rows"]) for r in outside] == [("2024-03-01", 1)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_same_results_with_and_without_ansi_mode(spark, t, ansi):
+    saved = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        position = daily.daily_position(t["pos_sales"], t["inventory_snapshot"], t["biz_calendar"])
+        got = sorted((tuple(r) for r in weekly.weekly_fact(position).collect()), key=_key)
+        want = sorted(golden.EXPECTED_FACT, key=_key)
+        assert all(_close(a, b) for g, w in zip(got, want) for a, b in zip(g, w))
+        monthly = reports.report_monthly(weekly.weekly_fact(position, exact_money=True), t["biz_calendar"])
+        assert monthly.count() == len(want)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", saved)
