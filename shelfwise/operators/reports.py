@@ -196,3 +196,39 @@ def late_arrival_profile(sales: DataFrame) -> DataFrame:
         exact_sum(dated, "sales_amt").cast("double").alias("total_sales_amt"),
         F.count_distinct("trans_dt").alias("n_dates"),
     )
+
+
+def previous_weeks(calendar: DataFrame) -> DataFrame:
+    """Each calendar week with the week before it (``prev_yr_wk_num``).
+
+    Week keys are opaque, so the previous week is the one that holds the day seven
+    days before the week's first day; a week without one in the calendar gets NULL.
+    """
+    first_days = calendar.groupBy("yr_wk_num").agg(F.min("cal_dt").alias("first_dt"))
+    day_week = calendar.select(F.col("cal_dt").alias("prev_dt"), F.col("yr_wk_num").alias("prev_yr_wk_num"))
+    shifted = first_days.withColumn("prev_dt", F.date_sub("first_dt", 7))
+    return shifted.join(day_week, "prev_dt", "left").select("yr_wk_num", "prev_yr_wk_num")
+
+
+def fact_week_over_week(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Each fact row with the same product and store's figures of the previous week.
+
+    Built as an equi-join of the fact with itself on (previous week, product, store),
+    keys that are unique on both sides, instead of a window over each product and
+    store, so a product-store pair with many weeks never lands in one task whole.
+    The previous figures are NULL when that week has no fact row.
+    """
+    weeks = broadcast_if_small(previous_weeks(calendar), max_rows)
+    current = fact.join(weeks, "yr_wk_num", "left")
+    prior = fact.select(
+        F.col("yr_wk_num").alias("prev_yr_wk_num"), "prod_key", "store_key",
+        F.col("total_sales_qty").alias("prev_total_sales_qty"),
+        F.col("total_sales_amt").alias("prev_total_sales_amt"),
+        F.col("eow_stock_level").alias("prev_eow_stock_level"),
+    )
+    joined = current.join(prior, ["prev_yr_wk_num", "prod_key", "store_key"], "left")
+    return joined.select(
+        "yr_wk_num", "prod_key", "store_key", "total_sales_qty", "total_sales_amt", "eow_stock_level",
+        "prev_yr_wk_num", "prev_total_sales_qty", "prev_total_sales_amt", "prev_eow_stock_level",
+        (F.col("total_sales_amt") - F.col("prev_total_sales_amt")).alias("sales_amt_change"),
+    )

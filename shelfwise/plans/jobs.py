@@ -409,3 +409,9 @@ HAVING COUNT(*) > 1
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily position named as a temporary view and queried with SQL."""
     return catalog.sql_over_views(spark, {"daily_position": _position(spark, data_dir)}, DUPLICATE_DAY_KEYS_SQL)
+
+
+def fact_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row beside the same product and store in the previous calendar week."""
+    fact = weekly_ops.fact_output(_fact_exact(spark, data_dir))
+    return reports.fact_week_over_week(fact, read_table(spark, data_dir, CALENDAR))

@@ -107,3 +107,10 @@ def test_no_python_runs_per_row(spark, sf001, name, large_input_planning):
         assert node not in plan
     if name not in WITHOUT_CODEGEN:
         assert "[codegen id" in plan or "LocalTableScan" in plan
+
+
+def test_week_over_week_reads_the_lines_once(spark, sf001, large_input_planning):
+    plan = plan_text(jobs.fact_week_over_week(spark, sf001))
+    assert sum("pos_sales.parquet" in line for line in plan.splitlines()) == 1
+    assert "ReusedExchange" in plan
+    assert "Window" not in plan
