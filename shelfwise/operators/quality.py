@@ -68,16 +68,15 @@ _SLOTS = (("l", "long"), ("d", "double"), ("dt", "date"), ("ts", "timestamp"), (
 def _value_slots(field: T.StructField):
     """A cell's value in a typed slot, so that cells of any column share one layout.
 
-    Integers and booleans go to a 64-bit slot, as do decimals of up to 18 digits (as
-    their unscaled value, one-to-one within a column); floating values, dates and
-    timestamps keep their own slots; anything else is compared as text. Spark's
-    grouping already treats -0.0 as 0.0 and all NaNs as one value.
+    Integers and booleans go to a 64-bit slot; floating values, dates and timestamps
+    keep their own slots; anything else is compared as text, which for a decimal is
+    its fixed-scale form, one-to-one with its value (and cheaper than decimal
+    arithmetic on every cell). Spark's grouping already treats -0.0 as 0.0 and all
+    NaNs as one value.
     """
     c, dtype = F.col(f"`{field.name}`"), field.dataType
     if isinstance(dtype, _INTEGRAL):
         slot, value = "l", c.cast("long")
-    elif isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
-        slot, value = "l", (c * F.lit(10 ** dtype.scale)).cast("long")
     elif isinstance(dtype, (T.FloatType, T.DoubleType)):
         slot, value = "d", c.cast("double")
     elif isinstance(dtype, T.DateType):
