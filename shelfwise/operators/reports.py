@@ -7,7 +7,7 @@ dimensions stay small; beyond the bound the joins fall back to shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_sum, us_state_code
@@ -232,3 +232,22 @@ def fact_week_over_week(fact: DataFrame, calendar: DataFrame, max_rows: int = DE
         "prev_yr_wk_num", "prev_total_sales_qty", "prev_total_sales_amt", "prev_eow_stock_level",
         (F.col("total_sales_amt") - F.col("prev_total_sales_amt")).alias("sales_amt_change"),
     )
+
+
+def store_week_stockout_rank(fact: DataFrame, top: int = 10) -> DataFrame:
+    """The stores with the most out-of-stock days in each week, ranked (ties share a rank).
+
+    The fact is first summed per week and store, so each week's window holds at most
+    one row per store, however many lines the week had; the rank limit is applied to
+    each partition before the shuffle. Rows ranked up to ``top`` are kept, ties at the
+    cut included. Pass the fact with exact money.
+    """
+    per_store = fact.groupBy("yr_wk_num", "store_key").agg(
+        F.sum("no_stock_instances").alias("no_stock_instances"),
+        exact_sum(fact, "total_sales_amt").cast("double").alias("total_sales_amt"),
+    )
+    by_stockouts = Window.partitionBy("yr_wk_num").orderBy(F.desc_nulls_last("no_stock_instances"))
+    ranked = per_store.withColumn("stockout_rank", F.rank().over(by_stockouts))
+    return ranked.filter(F.col("stockout_rank") <= top).select(
+        "yr_wk_num", "store_key", "no_stock_instances", "total_sales_amt", "stockout_rank"
+    )

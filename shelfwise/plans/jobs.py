@@ -415,3 +415,8 @@ def fact_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row beside the same product and store in the previous calendar week."""
     fact = weekly_ops.fact_output(_fact_exact(spark, data_dir))
     return reports.fact_week_over_week(fact, read_table(spark, data_dir, CALENDAR))
+
+
+def store_week_stockout_rank(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ten stores with the most out-of-stock days in each week."""
+    return reports.store_week_stockout_rank(_fact_exact(spark, data_dir), top)

@@ -127,3 +127,16 @@ def test_small_generic_operators(spark):
     assert [r.d for r in reports.sorted_distinct(df, "d").collect()] == [None, "6"]
     assert [r.k for r in reports.preview(df, 2, ["k"]).collect()] == [1, 2]
     assert quality.row_count(df, "t", F.col("k") == 2).first()["n_rows"] == 2
+
+
+def test_stockout_rank_keeps_ties_at_the_cut(spark):
+    # Twelve stores in one week; stores 10 and 11 tie for tenth place.
+    days = [12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 3, 1]
+    rows = [(202401, 1, store, days[store], float(store)) for store in range(12)]
+    rows += [(202402, 1, 0, None, 1.0)]
+    fact = spark.createDataFrame(rows, "yr_wk_num int, prod_key bigint, store_key bigint, "
+                                       "no_stock_instances bigint, total_sales_amt double")
+    got = {(r.yr_wk_num, r.store_key): r.stockout_rank for r in reports.store_week_stockout_rank(fact).collect()}
+    week = {store: rank for (wk, store), rank in got.items() if wk == 202401}
+    assert len(week) == 11 and week[0] == 1 and week[9] == 10 and week[10] == 10 and 11 not in week
+    assert got[(202402, 0)] == 1
