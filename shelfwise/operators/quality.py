@@ -406,3 +406,11 @@ def inventory_recounts(inventory: DataFrame) -> DataFrame:
         F.max("inventory_on_hand_qty").alias("max_on_hand"),
     )
     return per_key.filter(F.col("n_on_hand_values") > 1)
+
+
+def exact_repeats(df: DataFrame, count_name: str = "n_copies") -> DataFrame:
+    """Rows that occur more than once with every column equal, with their copy count.
+
+    One grouped aggregation over all columns; copies of a hot row collapse map-side.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)

@@ -423,3 +423,8 @@ def fact_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_week_stockout_rank(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten stores with the most out-of-stock days in each week."""
     return reports.store_week_stockout_rank(_fact_exact(spark, data_dir), top)
+
+
+def sales_line_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt lines that arrived more than once with every column equal, and their copies."""
+    return quality.exact_repeats(read_table(spark, data_dir, SALES))
