@@ -114,14 +114,18 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         weeks_of_days = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK), max_rows)
-        dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(BATCH, F.lit(batch_id))
-        (
-            dated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(WEEK, BATCH)
-            .parquet(lines_dir)
-        )
-        weeks = [r[WEEK] for r in dated.select(WEEK).distinct().collect()]
+        # The batch is used twice (stored, then scanned for its weeks): keep it for the batch.
+        dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(BATCH, F.lit(batch_id)).persist()
+        try:
+            (
+                dated.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(WEEK, BATCH)
+                .parquet(lines_dir)
+            )
+            weeks = [r[WEEK] for r in dated.select(WEEK).distinct().collect()]
+        finally:
+            dated.unpersist()
         if not weeks:
             return
         stored = spark.read.parquet(lines_dir).filter(week_filter(weeks)).select(*line_columns)
