@@ -251,3 +251,25 @@ def store_week_stockout_rank(fact: DataFrame, top: int = 10) -> DataFrame:
     return ranked.filter(F.col("stockout_rank") <= top).select(
         "yr_wk_num", "store_key", "no_stock_instances", "total_sales_amt", "stockout_rank"
     )
+
+
+def state_month_sales(daily: DataFrame, calendar: DataFrame, store: DataFrame,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Sales, cost and out-of-stock days per state code and calendar month.
+
+    Built from the daily position, so a week that spans two months is split by its
+    days, which the weekly fact cannot do. Like the fact, it covers the days that have
+    a stock count. Repeated store rows are copies, so each store's state is taken once.
+    Count dates missing from the calendar fall into a NULL month; stores without a
+    state or without a master row into a NULL state code.
+    """
+    months = broadcast_if_small(calendar.select("cal_dt", "cal_yr_num", "mnth_num"), max_rows)
+    states = broadcast_if_small(store.select("store_key", "prov_state_cd").distinct(), max_rows)
+    dated = daily.join(months, "cal_dt", "left").join(states, "store_key", "left")
+    coded = dated.withColumn("state_code", us_state_code("prov_state_cd"))
+    return coded.groupBy("state_code", "cal_yr_num", "mnth_num").agg(
+        exact_sum(coded, "sales_amt").cast("double").alias("total_sales_amt"),
+        exact_sum(coded, "sales_cost").cast("double").alias("total_sales_cost"),
+        F.sum("out_of_stock_flg").alias("no_stock_days"),
+        F.count(F.lit(1)).alias("n_counts"),
+    )

@@ -428,3 +428,10 @@ def store_week_stockout_rank(spark: SparkSession, data_dir: str, top: int = 10)
 def sales_line_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines that arrived more than once with every column equal, and their copies."""
     return quality.exact_repeats(read_table(spark, data_dir, SALES))
+
+
+def state_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, cost and out-of-stock days per state code and calendar month, split by day."""
+    return reports.state_month_sales(
+        _position(spark, data_dir), read_table(spark, data_dir, CALENDAR), read_table(spark, data_dir, STORE)
+    )
