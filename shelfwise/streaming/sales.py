@@ -9,7 +9,9 @@ Daily sums (``run_daily_sales_stream``)
     them to their own ``batch=N`` folder of a change log. Rewriting a batch's folder is
     idempotent, so a batch replayed after a stop leaves the same files, and the
     checkpoint's offsets and state make sure no line is lost or counted twice. The
-    current table is the newest row per key across the log (``current_daily_sales``).
+    current table is the newest row per key across the log (``current_daily_sales``);
+    ``snapshot_daily_sales`` folds the log into a versioned snapshot so that readers
+    only scan the batches after it.
     State holds one row per key for good; at large scale give the session the RocksDB
     state store provider.
 
@@ -76,13 +78,62 @@ def run_daily_sales_stream(lines: DataFrame, checkpoint_dir: str, changes_dir: s
     _run(writer, checkpoint_dir)
 
 
-def current_daily_sales(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The latest total per date, product and store from the change log (money as double)."""
-    changes = spark.read.parquet(changes_dir)
-    latest = changes.groupBy(*SALES_KEYS).agg(
-        F.max_by(F.struct(*SALES_MEASURES), F.col(BATCH)).alias("v")
-    )
-    return money_to_double(latest.select(*SALES_KEYS, "v.*"), ("sales_amt", "sales_cost"))
+SNAPSHOT = "covers"
+
+
+def _latest_per_key(changes: DataFrame) -> DataFrame:
+    latest = changes.groupBy(*SALES_KEYS).agg(F.max_by(F.struct(*SALES_MEASURES, BATCH), F.col(BATCH)).alias("v"))
+    return latest.select(*SALES_KEYS, "v.*")
+
+
+def _newest_snapshot(spark: SparkSession, snapshots_dir: str | None):
+    """(snapshot rows, newest batch they cover), or (None, -1) when there is none."""
+    if not snapshots_dir:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshots_dir)
+    except AnalysisException:
+        return None, -1
+    covered = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    if covered is None:
+        return None, -1
+    rows = snapshots.filter(F.col(SNAPSHOT) == covered).drop(SNAPSHOT)
+    return rows, covered
+
+
+def _current_rows(spark: SparkSession, changes_dir: str, snapshots_dir: str | None):
+    snapshot, covered = _newest_snapshot(spark, snapshots_dir)
+    newer = spark.read.parquet(changes_dir).filter(F.col(BATCH) > covered)
+    rows = newer if snapshot is None else snapshot.unionByName(newer)
+    return _latest_per_key(rows)
+
+
+def current_daily_sales(spark: SparkSession, changes_dir: str, snapshots_dir: str | None = None) -> DataFrame:
+    """The latest total per date, product and store (money as double).
+
+    Reads the newest snapshot, if any, and only the change-log batches after it (the
+    log is partitioned by batch, so older batches are pruned), keeping the newest row
+    per key.
+    """
+    latest = _current_rows(spark, changes_dir, snapshots_dir).drop(BATCH)
+    return money_to_double(latest, ("sales_amt", "sales_cost"))
+
+
+def snapshot_daily_sales(spark: SparkSession, changes_dir: str, snapshots_dir: str) -> int:
+    """Write the current totals as a new snapshot folder; returns the newest batch it covers.
+
+    The snapshot is built from the previous snapshot and the batches after it, so its
+    cost follows the new changes, and it goes to its own ``covers=N`` folder, so
+    readers of the previous one are never disturbed. Older folders stay until an
+    operator retires them.
+    """
+    newest = spark.read.parquet(changes_dir).agg(F.max(BATCH)).first()[0]
+    _, covered = _newest_snapshot(spark, snapshots_dir)
+    if newest is None or newest <= covered:
+        return covered  # nothing new since the last snapshot
+    rows = _current_rows(spark, changes_dir, snapshots_dir).filter(F.col(BATCH) <= newest)
+    rows.write.mode("overwrite").parquet(posixpath.join(snapshots_dir, f"{SNAPSHOT}={newest}"))
+    return newest
 
 
 def _fact_exists(spark: SparkSession, fact_path: str) -> bool:

@@ -87,3 +87,22 @@ def test_weekly_fact_stream_survives_a_restart(spark, odd, scratch_dir):
                                       os.path.join(scratch_dir, "lines"), fact_path)
     cols, want = _expected_fact(lines_all, inventory, calendar)
     assert_same_rows(stream.current_weekly_fact(spark, fact_path), cols, want)
+
+
+def test_daily_sales_snapshot_then_more_lines(spark, odd, scratch_dir):
+    files = _stage(spark, odd, os.path.join(scratch_dir, "staging"), 6)
+    schema = read_table(spark, odd, SALES).schema
+    source, changes = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "changes")
+    snapshots = os.path.join(scratch_dir, "snapshots")
+    start = time.time() - 100
+    want = money_to_double(daily_sales(read_table(spark, odd, SALES)), ("sales_amt", "sales_cost"))
+    for part, offset in ((files[:2], 0), (files[2:4], 2), (files[4:], 4)):
+        _release(part, source, start + offset)
+        lines = stream.read_line_stream(spark, source, schema)
+        stream.run_daily_sales_stream(lines, os.path.join(scratch_dir, "ckpt"), changes)
+        stream.snapshot_daily_sales(spark, changes, snapshots)
+    covered = stream.snapshot_daily_sales(spark, changes, snapshots)
+    assert stream.snapshot_daily_sales(spark, changes, snapshots) == covered  # nothing new: no rewrite
+    got = stream.current_daily_sales(spark, changes, snapshots)
+    assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+    assert sorted(os.listdir(snapshots))[-1].startswith("covers=")
