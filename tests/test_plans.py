@@ -114,3 +114,16 @@ def test_week_over_week_reads_the_lines_once(spark, sf001, large_input_planning)
     assert sum("pos_sales.parquet" in line for line in plan.splitlines()) == 1
     assert "ReusedExchange" in plan
     assert "Window" not in plan
+
+
+def test_a_dimension_over_the_bound_is_joined_by_shuffle(spark, sf001, large_input_planning):
+    from shelfwise.operators import daily
+    from shelfwise.sources.tables import CALENDAR, INVENTORY, SALES, read_table
+
+    cal, inv, sales = (read_table(spark, sf001, t) for t in (CALENDAR, INVENTORY, SALES))
+    small_bound = daily.daily_position(sales, inv, cal, max_calendar_rows=5)
+    plan = plan_text(small_bound)
+    assert operators(plan, "BroadcastExchange") == 0
+    assert operators(plan, "SortMergeJoin") == 2
+    default = daily.daily_position(sales, inv, cal)
+    assert small_bound.exceptAll(default).count() == 0 and default.exceptAll(small_bound).count() == 0
