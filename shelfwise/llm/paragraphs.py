@@ -6,9 +6,10 @@ shingles, cut into bands, and classes that agree on a band are candidates, whose
 Jaccard similarity is then verified. Clusters are connected components; the first paragraph
 of each stays, in order of ``doc_id`` and position, and the others can be removed.
 
-In a band that many classes share, each is compared with one of them only, and those that
-differ from it are compared with all, so a large group of near copies doesn't form all of
-its pairs, and no link gets lost.
+In a band that many classes share, each is compared with the smallest, the largest and a
+neighbour in an order that is different in every band. Comparisons so grow with the number
+of classes, not with its square, while members of a group still reach one another over the
+bands.
 """
 
 from __future__ import annotations
@@ -136,17 +137,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _near_links(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Links ``a, b`` between classes of paragraphs that are similar but not equal."""
     whole = Window.partitionBy("band")
-    shared = _banded(docs).withColumn("a", F.min("hash").over(whole)).withColumn("last", F.max("hash").over(whole))
-    shared = shared.where("a <> last").select("band", "a", F.col("hash").alias("b")).distinct().checkpoint()
-    wanted = shared.select("b").distinct()
-    places = occurrences.join(wanted, F.col("hash") == F.col("b")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-    sets = _shingle_sets(docs, places).checkpoint()
-    first = _similar(shared.where("a <> b").select("a", "b").distinct(), sets).checkpoint()
-    unlike = first.where(F.col("similarity") < SIMILARITY).select(F.col("a").alias("far_a"), F.col("b").alias("far_b"))
-    apart = shared.join(unlike, (F.col("a") == F.col("far_a")) & (F.col("b") == F.col("far_b"))).select(F.col("band").alias("far_band"), "far_b")
-    others = shared.join(apart, (F.col("band") == F.col("far_band")) & (F.col("b") != F.col("far_b")) & (F.col("a") != F.col("b")))
-    second = _similar(others.select(F.least("b", "far_b").alias("a"), F.greatest("b", "far_b").alias("b")).distinct(), sets)
-    return first.unionByName(second).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    mixed = F.xxhash64("hash", "band")
+    shared = _banded(docs).select("hash", F.min("hash").over(whole).alias("least"), F.max("hash").over(whole).alias("most"), F.lag("hash").over(whole.orderBy(mixed)).alias("before"))
+    partners = shared.where("least <> most").select(F.col("hash").alias("one"), F.explode(F.array("least", "most", "before")).alias("other"))
+    pairs = partners.where("one <> other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct().checkpoint()
+    wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
+    places = occurrences.join(wanted, F.col("hash") == F.col("wanted")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    return _similar(pairs, _shingle_sets(docs, places).checkpoint()).where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
