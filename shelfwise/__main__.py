@@ -6,7 +6,8 @@
 
 The first form runs any job of ``shelfwise.plans.jobs`` over a folder of tables and
 writes its result as Parquet (or shows its first rows). ``daily_run`` is the gated
-warehouse run over a landing folder of dated CSV files.
+warehouse run over a landing folder of dated CSV files; if files are missing, it names them
+and exits with status 1.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ def main(argv=None) -> None:
     if args.job == "daily_run":
         if not (args.landing_root and args.out_root and args.run_date):
             parser.error("daily_run needs --landing-root, --out-root and --run-date")
+        if missing := warehouse.missing_from_landing(spark, args.landing_root, args.run_date):
+            raise SystemExit(f"The batch of {args.run_date} is incomplete; missing: {', '.join(missing)}")
         result = warehouse.build_warehouse_from_landing(
             spark, args.landing_root, args.run_date, args.out_root, args.database)
     else:

@@ -6,6 +6,8 @@ generation; none calls Python per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,23 +44,23 @@ def us_state_code(state: Column | str) -> Column:
 
 
 MAX_LONG_DIGITS = 18
+HALF = 10**9
 
 
 def exact_sum(df, name: str) -> Column:
-    """Exact sum of a money column that stays on Spark's fast, long-based path.
-
-    Spark sums ``decimal(p, s)`` into ``decimal(p + 10, s)``; past 18 digits that no
-    longer fits in a 64-bit integer and every addition becomes a BigDecimal operation,
-    several times slower. A decimal of up to 18 digits is summed here as its unscaled
-    64-bit integer (cents for ``decimal(18, 2)``), and the total is returned as
-    ``decimal(18, s)``: exact, and any total below 10^(18 - s) fits, far beyond real
-    money sums. A larger total fails under ANSI mode instead of going wrong quietly.
-    Other types are summed as they are.
+    """Exact sum of a column, of the type that ``sum`` returns.
+
+    Spark sums ``decimal(p, s)`` into ``decimal(p + 10, s)``; past 18 digits every addition
+    becomes a BigDecimal operation, several times slower. A decimal of up to 18 digits is
+    summed here as two 64-bit integers instead, the quotient and the remainder of its
+    unscaled value by 10^9. Neither sum can overflow before billions of rows, and the total
+    is put together as a wide decimal. Other types are summed as they are.
     """
     dtype = df.schema[name].dataType
-    if isinstance(dtype, T.DecimalType) and dtype.precision <= MAX_LONG_DIGITS:
-        factor = 10 ** dtype.scale
-        unscaled = (F.col(name) * F.lit(factor)).cast("long")
-        total = F.sum(unscaled).cast(T.DecimalType(MAX_LONG_DIGITS, 0)) / F.lit(factor)
-        return total.cast(T.DecimalType(MAX_LONG_DIGITS, dtype.scale))
-    return F.sum(name)
+    if not isinstance(dtype, T.DecimalType) or dtype.precision > MAX_LONG_DIGITS or dtype.scale > 6:
+        return F.sum(name)
+    unscaled = f"CAST(`{name}` * {10**dtype.scale} AS BIGINT)"
+    high = F.sum(F.expr(f"{unscaled} DIV {HALF}")).cast(T.DecimalType(19, 0))
+    low = F.sum(F.expr(f"{unscaled} % {HALF}")).cast(T.DecimalType(19, 0))
+    total = high * F.lit(Decimal(HALF)) + low
+    return (total * F.lit(Decimal(1).scaleb(-dtype.scale))).cast(T.DecimalType(dtype.precision + 10, dtype.scale))

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from shelfwise.functions.columns import is_missing, ratio
 from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
-from shelfwise.sources.storage import shared_root
 
 
 def union_all(frames) -> DataFrame:
@@ -275,48 +274,19 @@ def sales_inventory_full_outer(sales_by_day: DataFrame, inventory: DataFrame, ma
     With ``mark_inventory`` an extra ``_from_inventory`` column is 1 on rows that carry
     a stock count, which lets callers count inventory rows in the same pass.
 
-    Daily sums are unique per key, so the full join is built as every stock count
-    left-joined to its sums, plus the sums that no count matches. A sort-merge full
-    outer join would hold all rows of a key from both sides in memory at once; here a
-    key that holds a large share of the counts streams through a left join (which
-    adaptive execution can also split), and the unmatched part compares against
-    distinct count keys only. The sums feed both parts, so they are computed once and
-    checkpointed to the session's shared checkpoint folder rather than recomputed
-    from the receipt lines.
+    Daily sums are unique per key and a count's key repeats only for recounts, so one full
+    join serves and no key gathers many rows.
     """
-    shared_root(sales_by_day.sparkSession)
-    sales_by_day = sales_by_day.checkpoint(eager=True)
-    inv_cols = [
-        F.col("cal_dt"),
-        F.col("prod_key").alias("inventory_prod_key"),
-        F.col("store_key").alias("inventory_store_key"),
-        *[F.col(c) for c in INVENTORY_STOCK_COLUMNS],
-    ]
-    if mark_inventory:
-        inv_cols.append(F.lit(1).alias("_from_inventory"))
     sums = sales_by_day.select(*SALES_KEYS, "sales_qty", "sales_amt", "sales_cost")
-    marked = sums.withColumnRenamed("trans_dt", "cal_dt").withColumn("_has_sales", F.lit(True))
-    matched = inventory.join(marked, list(POSITION_KEYS), "left")
-    has_sales = F.col("_has_sales").isNotNull()
-    counted = matched.select(
-        F.when(has_sales, F.col("cal_dt")).alias("trans_dt"),
-        F.when(has_sales, F.col("prod_key")).alias("prod_key"),
-        F.when(has_sales, F.col("store_key")).alias("store_key"),
-        *inv_cols,
-        "sales_qty", "sales_amt", "sales_cost",
+    counts = inventory.select(
+        "cal_dt", F.col("prod_key").alias("inventory_prod_key"), F.col("store_key").alias("inventory_store_key"),
+        *INVENTORY_STOCK_COLUMNS, *([F.lit(1).alias("_from_inventory")] if mark_inventory else []),
     )
-    count_keys = inventory.select(F.col("cal_dt").alias("trans_dt"), "prod_key", "store_key").distinct()
-    unmatched = sums.join(count_keys, list(SALES_KEYS), "left_anti").select(
-        *SALES_KEYS,
-        F.lit(None).cast("date").alias("cal_dt"),
-        F.lit(None).cast(inventory.schema["prod_key"].dataType).alias("inventory_prod_key"),
-        F.lit(None).cast(inventory.schema["store_key"].dataType).alias("inventory_store_key"),
-        *[F.lit(None).cast(inventory.schema[c].dataType).alias(c) for c in INVENTORY_STOCK_COLUMNS],
-        *([F.lit(None).cast("int").alias("_from_inventory")] if mark_inventory else []),
-        "sales_qty", "sales_amt", "sales_cost",
+    same_key = (
+        (F.col("trans_dt") == F.col("cal_dt")) & (F.col("prod_key") == F.col("inventory_prod_key"))
+        & (F.col("store_key") == F.col("inventory_store_key"))
     )
-    cols = list(FULL_OUTER_COLUMNS) + (["_from_inventory"] if mark_inventory else [])
-    return counted.select(*cols).unionByName(unmatched.select(*cols))
+    return sums.join(counts, same_key, "full_outer").select(*FULL_OUTER_COLUMNS, *(["_from_inventory"] if mark_inventory else []))
 
 
 def missing_sales_ratio(sales_by_day: DataFrame, inventory: DataFrame) -> DataFrame:

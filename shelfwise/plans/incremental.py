@@ -49,24 +49,28 @@ def touched_weeks(lines: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT
 
 def week_filter(weeks: list) -> Column:
     """True for rows whose week is in ``weeks`` (``None`` matching a NULL week)."""
-    known = [w for w in weeks if w is not None]
-    cond = F.col(WEEK).isin(known) if known else F.lit(False)
-    if any(w is None for w in weeks):
-        cond = cond | F.col(WEEK).isNull()
-    return cond
+    known = F.col(WEEK).isin([w for w in weeks if w is not None])
+    return known | F.col(WEEK).isNull() if None in weeks else known
 
 
-def rebuild_weeks(all_lines: DataFrame, inventory: DataFrame, calendar: DataFrame, weeks: list,
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Fact rows of ``weeks`` only, from all lines of their days.
+def days_of_weeks(date: str, calendar: DataFrame, weeks: list) -> Column:
+    """True for rows whose ``date`` falls in ``weeks`` (``None`` meaning outside the calendar).
 
-    Stock counts are restricted to the weeks first; lines are then restricted to the
-    counts' dates with a semi-join, so the rebuild reads and shuffles only those days.
+    The dates are read from the calendar, one row per day, so the condition is a plain date
+    filter that reaches the scan of any table.
     """
-    cal = broadcast_if_small(calendar.select("cal_dt", WEEK), max_rows)
-    counts = inventory.join(cal, "cal_dt", "left").filter(week_filter(weeks)).drop(WEEK)
-    days = counts.select(F.col("cal_dt").alias("trans_dt")).distinct()
-    lines = all_lines.join(broadcast_if_small(days, max_rows), "trans_dt", "left_semi")
+    days = calendar.select("cal_dt", WEEK).distinct().collect()
+    inside = F.col(date).isin([d["cal_dt"] for d in days if d[WEEK] in weeks])
+    if None not in weeks:
+        return inside
+    return inside | F.col(date).isNull() | ~F.col(date).isin([d["cal_dt"] for d in days])
+
+
+def rebuild_weeks(all_lines: DataFrame, inventory: DataFrame, calendar: DataFrame, weeks: list,
+                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Fact rows of ``weeks`` only, from the lines and stock counts of their days."""
+    lines = all_lines.filter(days_of_weeks("trans_dt", calendar, weeks))
+    counts = inventory.filter(days_of_weeks("cal_dt", calendar, weeks))
     return weekly_fact(daily_position(lines, counts, calendar, max_rows))
 
 

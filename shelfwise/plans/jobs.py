@@ -400,18 +400,19 @@ def collapse_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.collapse_fanout(fanned)
 
 
-# Repeated day keys of the daily position, written as SQL over a named view.
-DUPLICATE_DAY_KEYS_SQL = """
-SELECT cal_dt, prod_key, store_key, COUNT(*) AS unique_entries
+# What each store sold on days when its own count said that the product was out.
+SOLD_WHILE_OUT_SQL = """
+SELECT store_key,
+       count(DISTINCT cal_dt) AS counted_days,
+       coalesce(sum(sales_qty) FILTER (WHERE out_of_stock_flg = 1), 0) AS units_sold_while_out
 FROM daily_position
-GROUP BY 1, 2, 3
-HAVING COUNT(*) > 1
+GROUP BY store_key
 """
 
 
 def temp_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily position named as a temporary view and queried with SQL."""
-    return catalog.sql_over_views(spark, {"daily_position": _position(spark, data_dir)}, DUPLICATE_DAY_KEYS_SQL)
+    return catalog.sql_over_views(spark, {"daily_position": _position(spark, data_dir)}, SOLD_WHILE_OUT_SQL)
 
 
 def fact_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,11 @@
--- Date, product and store keys with more than one daily position row (SQL over a view).
--- Written independently of the DataFrame code as a cross-check, in DuckDB SQL.
-WITH daily_sales AS (
-    SELECT trans_dt, prod_key, store_key,
-           SUM(sales_qty) AS sales_qty, SUM(sales_amt) AS sales_amt, SUM(sales_cost) AS sales_cost
+WITH sold AS (
+    SELECT trans_dt, prod_key, store_key, sum(sales_qty) AS units
     FROM pos_sales
-    GROUP BY trans_dt, prod_key, store_key
-),
-joined AS (
-    SELECT i.cal_dt, i.prod_key, i.store_key,
-           s.sales_qty, s.sales_amt, s.sales_cost,
-           i.inventory_on_hand_qty, i.inventory_on_order_qty, i.out_of_stock_flg, i.waste_qty,
-           c.day_of_wk_num, c.yr_wk_num
-    FROM inventory_snapshot i
-    LEFT JOIN daily_sales s
-      ON s.trans_dt = i.cal_dt AND s.prod_key = i.prod_key AND s.store_key = i.store_key
-    LEFT JOIN biz_calendar c ON c.cal_dt = i.cal_dt
+    GROUP BY ALL
 )
-SELECT cal_dt, prod_key, store_key, COUNT(*) AS unique_entries
-FROM joined
-GROUP BY cal_dt, prod_key, store_key
-HAVING COUNT(*) > 1
+SELECT i.store_key,
+       count(DISTINCT i.cal_dt) AS counted_days,
+       sum(CASE WHEN i.out_of_stock_flg = 1 THEN coalesce(s.units, 0) ELSE 0 END)::BIGINT AS units_sold_while_out
+FROM inventory_snapshot i
+LEFT JOIN sold s ON s.trans_dt = i.cal_dt AND s.prod_key = i.prod_key AND s.store_key = i.store_key
+GROUP BY i.store_key

@@ -24,7 +24,7 @@ from shelfwise.plans.incremental import publish_fact_by_week, refresh_weeks
 from shelfwise.sources import catalog
 from shelfwise.sources.files import count_rows, overwrite_parquet
 from shelfwise.sources.files import load_manifest
-from shelfwise.sources.landing import batch_manifest, is_batch_complete, list_landing_objects
+from shelfwise.sources.landing import batch_manifest, batch_missing_files, is_batch_complete, list_landing_objects
 from shelfwise.sources.schemas import source_schemas
 from shelfwise.sources.tables import CALENDAR, INVENTORY, PRODUCT, SALES, SHORT_NAMES, STORE
 
@@ -107,6 +107,12 @@ def refresh_late_lines(spark: SparkSession, out_root: str, database: str, new_li
     return weeks
 
 
+def missing_from_landing(spark: SparkSession, landing_root: str, run_date: dt.date) -> list[str]:
+    """Names of the run date's required files that have not landed (at most five)."""
+    missing = batch_missing_files(list_landing_objects(spark, landing_root), run_date)
+    return sorted(r["file_name"] for r in missing.collect())
+
+
 def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: str) -> dict[str, str]:
     """Short table name to file URI for the run date's landed files (at most five rows)."""
     rows = batch_manifest(listing, run_date, landing_root).collect()

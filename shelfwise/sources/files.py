@@ -32,6 +32,10 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+# Tables whose text may hold line breaks, by their names in the landing area and the feed.
+FREE_TEXT_TABLES = ("product", "store", "product_master", "store_master")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV at ``path``, replacing what was there."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -40,10 +44,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_infer(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV, taking names from the header and types from the values.
 
-    Inference costs an extra pass over the file and may narrow integers or read money
-    as floating point; production loads should declare schemas (``read_csv_declared``).
+    Inference costs two extra passes over the file and may narrow integers or read money
+    as floating point; production loads should declare schemas (``read_csv_declared``). A
+    column whose numbers have leading zeros, such as article codes, stays text.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    numbers = [f.name for f in inferred if isinstance(f.dataType, T.NumericType)]
+    texts = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    coded = texts.agg(*[F.max(F.col(f"`{n}`").rlike("^[+-]?0[0-9]")).alias(n) for n in numbers]).first() if numbers else {}
+    kinds = [T.StructField(f.name, T.StringType() if f.name in numbers and coded[f.name] else f.dataType) for f in inferred]
+    return spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(kinds)).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -51,14 +62,16 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read headered CSV with a declared schema, binding columns by header name.
 
-    The header may list the columns in any order; a missing, extra or misspelt name
-    raises ``ValueError`` instead of silently shifting values into the wrong column.
-    The result has the schema's column order.
+    The header may list the columns in any order and in upper or lower case; a missing,
+    extra or misspelt name raises ``ValueError`` instead of silently shifting values into
+    the wrong column. The result has the schema's names and column order. With
+    ``multi_line``, quoted text may hold line breaks, but one task reads a whole file.
     """
-    header = csv_header(spark, path)
+    names = {f.name.lower(): f.name for f in schema.fields}
+    header = [names.get(n.lower(), n) for n in csv_header(spark, path)]
     declared = [f.name for f in schema.fields]
     if sorted(header) != sorted(declared) or len(set(header)) != len(header):
         missing = sorted(set(declared) - set(header))
@@ -69,6 +82,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType) -> D
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("enforceSchema", "false")
+        .option("multiLine", str(multi_line).lower())
         .option("mode", "FAILFAST")
         .schema(file_schema)
         .csv(path)
@@ -113,7 +127,7 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: str | None = None)
     writer = df
     if partition_by:
         writer = df.hint("rebalance", partition_by)
-    w = writer.write.mode("overwrite")
+    w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -139,8 +153,11 @@ def count_rows(df: DataFrame, label_name: str, label: str) -> DataFrame:
 
 def load_manifest(spark: SparkSession, manifest: dict[str, str],
                   schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
-    """Load every file of a manifest (table name to path) with its table's declared schema."""
-    return {name: read_csv_declared(spark, path, schemas[name]) for name, path in manifest.items()}
+    """Load every file of a manifest (table name to path) with its table's declared schema.
+
+    Product and store masters hold free text and are small, so they may have line breaks.
+    """
+    return {name: read_csv_declared(spark, path, schemas[name], multi_line=name in FREE_TEXT_TABLES) for name, path in manifest.items()}
 
 
 def csv_schema_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -20,7 +20,6 @@ and a live directory listed with ``list_landing_objects``.
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,23 +144,28 @@ def batch_gate_history(listing: DataFrame, prefix: str = DATA_PREFIX) -> DataFra
     )
 
 
-def list_landing_objects(spark: SparkSession, landing_root: str) -> DataFrame:
-    """List a landing directory as an object listing (``object_key``, ``size_bytes``, ``last_modified``).
+def list_landing_objects(spark: SparkSession, landing_root: str, prefix: str = DATA_PREFIX) -> DataFrame:
+    """List what lies under ``prefix`` of a landing root (``object_key``, ``size_bytes``, ``last_modified``).
 
     Keys are relative to the root, so ``root/data/sales_D.csv/part-0`` becomes
-    ``data/sales_D.csv/part-0``. Only file metadata is read, never file contents.
-    Note that the binary-file source skips empty files, which the gate ignores anyway.
+    ``data/sales_D.csv/part-0``; the root may be a whole bucket. Only file metadata is
+    read, never file contents. Without such a folder the listing is empty. The binary-file
+    source skips empty files, which the gate ignores anyway.
     """
-    root_path = urlparse(landing_root.rstrip("/") + "/").path
+    root = spark._jvm.org.apache.hadoop.fs.Path(landing_root)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    schema = "object_key string, size_bytes long, last_modified timestamp"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root, prefix.rstrip("/"))
+    if not store.exists(folder):
+        return spark.createDataFrame([], schema)
     files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(landing_root)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.toString())
         .select("path", "length", "modificationTime")
     )
-    # Paths come back fully qualified (file:/..., s3a://...): keep what follows the root.
-    quoted = root_path.replace("'", "''")
-    key = F.expr(f"substr(path, instr(path, '{quoted}') + {len(root_path)})")
+    # Paths come back fully qualified (file:/..., s3a://...): drop the store, then the root.
+    within = F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    root_path = store.makeQualified(root).toUri().getPath().rstrip("/") + "/"
     return files.select(
-        key.alias("object_key"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified")
+        F.substring(within, F.lit(len(root_path) + 1), F.length(within)).alias("object_key"),
+        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("last_modified"),
     )

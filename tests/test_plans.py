@@ -71,13 +71,10 @@ def test_profiles_scan_each_table_once(spark, sf001, large_input_planning):
         assert len(re.findall(rf"Scan parquet .*{table}", plan)) <= 2
 
 
-def test_full_outer_match_avoids_a_full_outer_join(spark, sf001, large_input_planning):
+def test_full_outer_match_is_one_join_of_one_scan_each(spark, sf001, large_input_planning):
     plan = plan_text(jobs.sales_inventory_full_outer(spark, sf001))
-    assert "FullOuter" not in plan
-    assert operators(plan, "SortMergeJoin") == 2
-    # The daily sums are read from their checkpoint; the receipt lines are not rescanned.
-    assert "pos_sales" not in plan
-    assert operators(plan, "Exchange") == 2
+    assert operators(plan, "SortMergeJoin") == 1
+    assert operators(plan, "Scan parquet") == 2
 
 
 WRITING_JOBS = {
