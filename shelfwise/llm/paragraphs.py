@@ -6,10 +6,10 @@ shingles, cut into bands, and classes that agree on a band are candidates, whose
 Jaccard similarity is then verified. Clusters are connected components; the first paragraph
 of each stays, in order of ``doc_id`` and position, and the others can be removed.
 
-In a band that many classes share, each is compared with the smallest, the largest and a
-neighbour in an order that is different in every band. Comparisons so grow with the number
-of classes, not with its square, while members of a group still reach one another over the
-bands.
+In a band that many classes share, each is first compared with the most and the least typical,
+which links most groups of near copies without pairing all their members. Where a band still
+holds several components, its classes are compared across components by an exact join on
+their rarest shingles, so no similar pair that shares a band is lost.
 """
 
 from __future__ import annotations
@@ -134,16 +134,71 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.withColumn("similarity", both / (F.size("a_set") + F.size("b_set") - both)).select(*pairs.columns, "similarity")
 
 
+def _shared_bands(banded: DataFrame) -> DataFrame:
+    """``band, hash, least, most, members`` of the bands that several classes have.
+
+    ``most`` is the member whose bands are shared most, which in a group of edited copies is
+    the text they come from, or close to it; ``least`` is the member that shares least.
+    """
+    crowds = banded.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("members")).where("members > 1")
+    shared = banded.join(crowds, F.col("band") == F.col("of")).drop("of")
+    reach = shared.groupBy(F.col("hash").alias("who")).agg(F.sum("members").alias("reach"))
+    ranked = shared.join(reach, F.col("hash") == F.col("who")).select("band", F.struct("reach", "hash").alias("rank"))
+    ends = ranked.groupBy(F.col("band").alias("of")).agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+    return shared.join(ends, F.col("band") == F.col("of")).select("band", "hash", F.col("low.hash").alias("least"), F.col("high.hash").alias("most"), "members")
+
+
 def _near_links(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Links ``a, b`` between classes of paragraphs that are similar but not equal."""
-    whole = Window.partitionBy("band")
-    mixed = F.xxhash64("hash", "band")
-    shared = _banded(docs).select("hash", F.min("hash").over(whole).alias("least"), F.max("hash").over(whole).alias("most"), F.lag("hash").over(whole.orderBy(mixed)).alias("before"))
-    partners = shared.where("least <> most").select(F.col("hash").alias("one"), F.explode(F.array("least", "most", "before")).alias("other"))
-    pairs = partners.where("one <> other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
+    shared = _shared_bands(_banded(docs).distinct().checkpoint()).checkpoint()
+    partners = shared.select(F.col("hash").alias("one"), F.explode(F.array("least", "most")).alias("other"))
+    pairs = partners.where("one <> other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    wanted = shared.select(F.col("hash").alias("wanted")).distinct()
     places = occurrences.join(wanted, F.col("hash") == F.col("wanted")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-    return _similar(pairs, _shingle_sets(docs, places).checkpoint()).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    sets = _shingle_sets(docs, places).checkpoint()
+    links = _similar(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
+    rest = _similar(_rest_pairs(_unsettled(shared, links), sets), sets)
+    return links.unionByName(rest.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+
+
+def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``hash, label`` of the classes in bands where some pairs are neither compared nor linked.
+
+    With up to three members, the ends of a band have met everyone. ``label`` names the
+    component that the links so far give.
+    """
+    labels = components(links)
+    labelled = shared.where("members > 3").join(labels, F.col("hash") == F.col("node"), "left").select("band", "hash", F.coalesce("component", "hash").alias("label"))
+    split = labelled.groupBy(F.col("band").alias("of")).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return labelled.join(split, F.col("band") == F.col("of"), "left_semi").select("hash", "label").distinct().checkpoint()
+
+
+def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair ``a, b`` of ``rest`` with different labels that can be similar.
+
+    Similar sets share ``SIMILARITY * n`` shingles or more of each one's ``n``. So of the ``m``
+    shingles that a set has in common with any other, one of the ``m - ceil(SIMILARITY * n) + 1``
+    rarest is shared. An edited copy has few such ``m``, and most of them meet nobody. Labels meet before their members
+    do, so that members of one component are never paired with each other.
+    """
+    shingles = sets.join(rest.withColumnRenamed("hash", "of"), F.col("hash") == F.col("of")).select("hash", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy(F.col("shingle").alias("counted")).agg(F.count("*").alias("uses"))
+    whole = Window.partitionBy("hash")
+    used = shingles.join(counts.where("uses > 1"), F.col("shingle") == F.col("counted"))
+    ranked = used.withColumn("place", F.row_number().over(whole.orderBy("uses", "shingle"))).withColumn("m", F.count("*").over(whole))
+    rare = ranked.where(F.col("place") <= F.col("m") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1).select("shingle", "label", "hash", "n", "m", "place").checkpoint()
+
+    def side(name: str) -> DataFrame:
+        return rare.select(*[F.col(c).alias(f"{name}_{c}") for c in rare.columns])
+
+    met = rare.select("shingle", F.col("label").alias("low")).distinct()
+    met = met.join(met.select(F.col("shingle").alias("same"), F.col("low").alias("high")), (F.col("shingle") == F.col("same")) & (F.col("low") < F.col("high"))).drop("same")
+    pairs = met.join(side("x"), (F.col("shingle") == F.col("x_shingle")) & (F.col("low") == F.col("x_label")))
+    # What two sets can share, given the places of a shared shingle in both.
+    most = F.least("x_place", "y_place") + F.least(F.col("x_m") - F.col("x_place"), F.col("y_m") - F.col("y_place"))
+    near = most >= SIMILARITY / (1 + SIMILARITY) * (F.col("x_n") + F.col("y_n")) - 1e-6
+    pairs = pairs.join(side("y"), (F.col("shingle") == F.col("y_shingle")) & (F.col("high") == F.col("y_label")) & near)
+    return pairs.select(F.least("x_hash", "y_hash").alias("a"), F.greatest("x_hash", "y_hash").alias("b")).distinct()
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:

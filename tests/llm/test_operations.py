@@ -144,6 +144,28 @@ def test_repeated_paragraphs_go_once(spark, odd_docs, no_docs):
     assert paragraphs.without_repeats(no_docs).isEmpty() and paragraphs.repeated_paragraphs(no_docs).isEmpty()
 
 
+def test_crowds_of_edited_paragraphs_equal_brute_force(spark):
+    """Many edits of a few texts share bands, and no link between them is lost."""
+    rng, lines = random.Random(5), []
+    for seed in range(3):
+        base = words(90, 70 + seed).split()
+        for _ in range(60):
+            edited = list(base)
+            for k in rng.sample(range(90), rng.randrange(1, 6)):
+                edited[k] = rng.choice(["and", "of", "to", "the"])
+            lines.append(" ".join(edited))
+    lines = sorted(set(lines))
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in map(str.split, lines)]
+    group = list(range(len(lines)))
+    for x in range(len(lines)):
+        for y in range(x):
+            if group[x] != group[y] and len(sets[x] & sets[y]) >= 0.8 * len(sets[x] | sets[y]):
+                low, high = sorted((group[x], group[y]))
+                group = [low if g == high else g for g in group]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["first_doc_id"] for r in found} == {k: g for k, g in enumerate(group) if group.count(g) > 1}
+
+
 @pytest.mark.parametrize("block", [2, 1000])
 def test_repeated_strings_equal_brute_force(spark, odd_docs, no_docs, block):
     shared = words(200, 20)
