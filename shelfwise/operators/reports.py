@@ -273,3 +273,45 @@ def state_month_sales(daily: DataFrame, calendar: DataFrame, store: DataFrame,
         F.sum("out_of_stock_flg").alias("no_stock_days"),
         F.count(F.lit(1)).alias("n_counts"),
     )
+
+
+def promotion_week_sales(position: DataFrame) -> DataFrame:
+    """Weekly sales per product and store, split by the promotion flag of each day's count.
+
+    ``position`` has one row per count with its day's sales, its week and ``promotion_flg``.
+    """
+    return position.groupBy(*FACT_KEYS, "promotion_flg").agg(
+        F.count("*").alias("n_counts"),
+        F.sum("sales_qty").alias("total_sales_qty"),
+        exact_sum(position, "sales_amt").cast("double").alias("total_sales_amt"),
+    )
+
+
+def department_week_summary(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Weekly sales, profit and stock-outs by subcategory and department, and in total.
+
+    Products without a master row, and missing names, form groups of their own; ``level``
+    tells them from subtotals. Pass the fact with exact money. Products are summed up first,
+    so the three levels are made from one row per week and product.
+    """
+    names = product.groupBy("prod_key").agg(F.min(F.struct("dept_desc", "subcategory_desc")).alias("of"))
+    by_product = fact.groupBy("yr_wk_num", "prod_key").agg(
+        exact_sum(fact, "total_sales_amt").alias("amt"),
+        exact_sum(fact, "total_sales_cost").alias("cost"),
+        F.sum("no_stock_instances").alias("out"),
+        F.max(F.col("no_stock_instances") > 0).alias("was_out"),
+    )
+    named = by_product.join(names, "prod_key", "left").select("*", F.col("of.dept_desc").alias("dept"), F.col("of.subcategory_desc").alias("sub"))
+    levels = named.groupingSets(
+        [["yr_wk_num", "dept", "sub"], ["yr_wk_num", "dept"], ["yr_wk_num"]], "yr_wk_num", "dept", "sub",
+    ).agg(
+        F.grouping_id().alias("folded"),
+        F.sum("amt").cast("double").alias("total_sales_amt"),
+        (F.sum("amt") - F.sum("cost")).cast("double").alias("total_profit"),
+        F.sum("out").alias("no_stock_instances"),
+        F.count_if(F.col("was_out") & F.col("prod_key").isNotNull()).alias("n_products_out"),
+    )
+    level = F.when(F.col("folded") == 0, "subcategory").when(F.col("folded") == 1, "department").otherwise("total")
+    return levels.select(
+        "yr_wk_num", level.alias("level"), F.col("dept").alias("dept_desc"), F.col("sub").alias("subcategory_desc"),
+        "total_sales_amt", "total_profit", "no_stock_instances", "n_products_out")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import daily as daily_ops
 from shelfwise.operators import quality
 from shelfwise.operators import reports
+from shelfwise.operators import stockouts
 from shelfwise.operators import weekly as weekly_ops
 from shelfwise.plans import warehouse
 from shelfwise.sources import catalog, landing
@@ -436,3 +437,32 @@ def state_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_month_sales(
         _position(spark, data_dir), read_table(spark, data_dir, CALENDAR), read_table(spark, data_dir, STORE)
     )
+
+
+def department_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales, profit and stock-outs by department and subcategory, with subtotals."""
+    return reports.department_week_summary(_fact_exact(spark, data_dir), read_table(spark, data_dir, PRODUCT))
+
+
+def promotion_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales per product and store on promoted and other days."""
+    joined = daily_ops.join_daily_position(
+        read_table(spark, data_dir, INVENTORY), _daily_sums(spark, data_dir), read_table(spark, data_dir, CALENDAR))
+    return reports.promotion_week_sales(daily_ops.fill_missing_sales(joined))
+
+
+def current_stock_cover(spark: SparkSession, data_dir: str, weeks: int = stockouts.RECENT_WEEKS) -> DataFrame:
+    """Latest stock per product and store, and the weeks it lasts at the recent rate of sale."""
+    return stockouts.current_stock_cover(read_table(spark, data_dir, INVENTORY), read_table(spark, data_dir, SALES), weeks)
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated units and money lost to stock-outs per week, product and store."""
+    return stockouts.stockout_lost_sales(
+        read_table(spark, data_dir, INVENTORY), _daily_sums(spark, data_dir),
+        read_table(spark, data_dir, CALENDAR), read_table(spark, data_dir, PRODUCT))
+
+
+def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive out-of-stock counts per product and store."""
+    return stockouts.stockout_streaks(read_table(spark, data_dir, INVENTORY))
