@@ -48,10 +48,11 @@ def main(argv=None) -> None:
     if args.job == "daily_run":
         if not (args.landing_root and args.out_root and args.run_date):
             parser.error("daily_run needs --landing-root, --out-root and --run-date")
-        if missing := warehouse.missing_from_landing(spark, args.landing_root, args.run_date):
-            raise SystemExit(f"The batch of {args.run_date} is incomplete; missing: {', '.join(missing)}")
-        result = warehouse.build_warehouse_from_landing(
-            spark, args.landing_root, args.run_date, args.out_root, args.database)
+        try:
+            result = warehouse.build_warehouse_from_landing(
+                spark, args.landing_root, args.run_date, args.out_root, args.database)
+        except warehouse.IncompleteBatch as problem:
+            raise SystemExit(str(problem)) from None
     else:
         if not args.data_dir:
             parser.error(f"{args.job} needs the data folder")

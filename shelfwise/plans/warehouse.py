@@ -5,15 +5,17 @@ Order matters for a safe rerun:
 1. The completeness gate runs first. An incomplete batch writes and registers nothing.
 2. All four results are planned (and so analysed) before the first write, so a
    schema or column error stops the run before any table is touched.
-3. The fact and the three dimensions are written in replace mode; a rerun after a
-   stop simply replaces partial output.
-4. The catalog is updated only after every write has succeeded.
+3. A registered run writes the fact and the three dimensions to a new folder of its own,
+   so the tables in use keep their files whatever happens to the run.
+4. The catalog is pointed at the new folder only after every write has succeeded. Folders
+   of earlier runs stay until someone removes them, so running queries can finish.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ DIMENSION_TABLES = {"store": STORE, "product": PRODUCT, "calendar": CALENDAR}
 WAREHOUSE_TABLES = ("fact", "store", "product", "calendar")
 
 
+class IncompleteBatch(RuntimeError):
+    """A run date's required files have not all landed."""
+
+
 def publish_dimensions(tables: dict[str, DataFrame], out_root: str) -> dict[str, str]:
     """Write store, product and calendar unchanged (every row and column) as Parquet."""
     paths = {}
@@ -66,18 +72,22 @@ def publish_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_roo
     With ``partition_fact_by_week`` the fact is written in one folder per week, which
     lets dashboards prune by week and ``refresh_late_lines`` replace single weeks in
     place; laying the files out by week costs one more shuffle of the fact.
+
+    Registered tables get a new folder ``run-...`` under ``out_root``; without a database,
+    readers know the tables by their paths, so ``out_root/fact`` and so on are replaced.
     """
+    root = posixpath.join(out_root, f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}") if database else out_root
     fact = build_fact(tables)
     dims = {published: tables[source] for published, source in DIMENSION_TABLES.items()}
     for df in (fact, *dims.values()):
         df.schema  # analyse every plan before writing anything
-    fact_path = posixpath.join(out_root, "fact")
+    fact_path = posixpath.join(root, "fact")
     if partition_fact_by_week:
         paths = {"fact": publish_fact_by_week(fact, fact_path)}
     else:
         paths = {"fact": overwrite_parquet(fact, fact_path)}
     for published, df in dims.items():
-        paths[published] = overwrite_parquet(df, posixpath.join(out_root, published))
+        paths[published] = overwrite_parquet(df, posixpath.join(root, published))
     if database:
         catalog.register_tables(spark, database, paths, posixpath.join(out_root, f"{database}.db"))
     return paths
@@ -93,7 +103,7 @@ def build_warehouse(spark: SparkSession, listing: DataFrame, tables: dict[str, D
     return spark.read.parquet(paths["fact"]).select(*FACT_COLUMNS)
 
 
-def refresh_late_lines(spark: SparkSession, out_root: str, database: str, new_lines: DataFrame,
+def refresh_late_lines(spark: SparkSession, database: str, new_lines: DataFrame,
                        tables: dict[str, DataFrame]) -> list:
     """Fold late receipt lines into a published, week-partitioned fact in place.
 
@@ -101,18 +111,12 @@ def refresh_late_lines(spark: SparkSession, out_root: str, database: str, new_li
     Only the weeks the new lines touch are rebuilt and replaced; the catalog then picks
     up the replaced and any new week folders. Returns the touched weeks.
     """
-    fact_path = posixpath.join(out_root, "fact")
+    fact_path = catalog.table_location(spark, database, "fact")
     weeks = refresh_weeks(spark, fact_path, new_lines, tables[SALES], tables[INVENTORY], tables[CALENDAR])
     catalog.register_table(spark, database, "fact", fact_path)
     return weeks
 
 
-def missing_from_landing(spark: SparkSession, landing_root: str, run_date: dt.date) -> list[str]:
-    """Names of the run date's required files that have not landed (at most five)."""
-    missing = batch_missing_files(list_landing_objects(spark, landing_root), run_date)
-    return sorted(r["file_name"] for r in missing.collect())
-
-
 def manifest_from_listing(listing: DataFrame, run_date: dt.date, landing_root: str) -> dict[str, str]:
     """Short table name to file URI for the run date's landed files (at most five rows)."""
     rows = batch_manifest(listing, run_date, landing_root).collect()
@@ -128,12 +132,12 @@ def build_warehouse_from_landing(spark: SparkSession, landing_root: str, run_dat
     Lists the folder's ``data/`` objects, gates the batch, loads each landed file with
     its declared schema (``schemas`` is keyed by source table name and defaults to
     ``sources.schemas``), then builds, publishes and registers as ``build_warehouse``
-    does. Returns no rows when the batch is incomplete, having written nothing.
+    does. An incomplete batch raises ``IncompleteBatch`` before anything is written.
     """
     schemas = schemas or source_schemas()
     listing = list_landing_objects(spark, landing_root)
-    if not is_batch_complete(listing, run_date):
-        return spark.createDataFrame([], FACT_SCHEMA)
+    if missing := sorted(r["file_name"] for r in batch_missing_files(listing, run_date).collect()):
+        raise IncompleteBatch(f"The batch of {run_date} is incomplete; missing: {', '.join(missing)}")
     manifest = manifest_from_listing(listing, run_date, landing_root)
     short_schemas = {SHORT_NAMES[name]: schema for name, schema in schemas.items()}
     loaded = load_manifest(spark, manifest, short_schemas)

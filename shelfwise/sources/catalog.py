@@ -61,6 +61,12 @@ def register_tables(spark: SparkSession, database: str, locations: dict[str, str
         register_table(spark, database, table, location)
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The folder that holds a registered table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(table)}")
+    return details.where("col_name = 'Location'").first()["data_type"]
+
+
 def catalog_scan(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a published table by its qualified name."""
     return spark.table(f"{_quote(database)}.{_quote(table)}")

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from shelfwise.operators.daily import daily_position
 from shelfwise.operators.weekly import weekly_fact
 from shelfwise.plans import warehouse
@@ -49,8 +51,30 @@ def test_complete_batch_publishes_and_registers(spark, odd, scratch_dir):
         through_catalog = catalog.catalog_scan(spark, db, published)
         assert through_catalog.columns == tables[source].columns
         assert through_catalog.count() == tables[source].count()
+    fact = catalog.table_location(spark, db, "fact")
+    catalog.drop_database(spark, db)
+    assert spark.read.parquet(fact).count() == len(want)
+
+
+def test_a_stopped_run_leaves_the_published_tables(spark, scratch_dir, monkeypatch):
+    tables = read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), SOURCE_TABLES)
+    out, db = os.path.join(scratch_dir, "wh"), _db()
+    before = warehouse.publish_warehouse(spark, tables, out, db)
+    write = warehouse.overwrite_parquet
+
+    def fail_at_product(df, path):
+        if path.endswith("/product"):
+            raise OSError("disk full")
+        return write(df, path)
+
+    monkeypatch.setattr(warehouse, "overwrite_parquet", fail_at_product)
+    with pytest.raises(OSError, match="disk full"):
+        warehouse.publish_warehouse(spark, {k: df.limit(0) for k, df in tables.items()}, out, db)
+    for name, path in before.items():
+        spark.catalog.refreshTable(f"{db}.{name}")
+        assert catalog.table_location(spark, db, name).endswith(path)
+        assert catalog.catalog_scan(spark, db, name).count() > 0
     catalog.drop_database(spark, db)
-    assert os.path.exists(os.path.join(out, "fact"))
 
 
 def test_register_again_shows_new_files(spark, scratch_dir):
@@ -80,9 +104,10 @@ def test_run_from_a_landing_folder(spark, scratch_dir):
     result = warehouse.build_warehouse_from_landing(spark, landing_root, RUN, os.path.join(scratch_dir, "wh"), db)
     expected = weekly_fact(daily_position(tables["pos_sales"], tables["inventory_snapshot"], tables["biz_calendar"]))
     assert_same_rows(result, expected.columns, [tuple(r) for r in expected.collect()])
-    late = warehouse.build_warehouse_from_landing(
-        spark, landing_root, RUN + dt.timedelta(days=1), os.path.join(scratch_dir, "wh2"), _db())
-    assert late.count() == 0
+    with pytest.raises(warehouse.IncompleteBatch, match="calendar_.*inventory_.*product_.*sales_.*store_"):
+        warehouse.build_warehouse_from_landing(
+            spark, landing_root, RUN + dt.timedelta(days=1), os.path.join(scratch_dir, "wh2"), _db())
+    assert not os.path.exists(os.path.join(scratch_dir, "wh2"))
     catalog.drop_database(spark, db)
 
 
@@ -108,7 +133,7 @@ def test_week_partitioned_fact_is_refreshed_in_place(spark, odd, scratch_dir):
     before = catalog.catalog_scan(spark, db, "fact").count()
     assert before == weekly_fact(daily_position(early["pos_sales"], tables["inventory_snapshot"],
                                                 tables["biz_calendar"])).count()
-    weeks = warehouse.refresh_late_lines(spark, out, db, late, tables)
+    weeks = warehouse.refresh_late_lines(spark, db, late, tables)
     assert weeks
     expected = weekly_fact(daily_position(lines, tables["inventory_snapshot"], tables["biz_calendar"]))
     got = catalog.catalog_scan(spark, db, "fact").select(*expected.columns)
