@@ -16,8 +16,8 @@ Daily sums (``run_daily_sales_stream``)
     state store provider.
 
 Weekly fact (``run_weekly_fact_stream``)
-    The fact is published first from the stock counts with no lines, so weeks whose
-    counts have no sales exist from the start. Each micro-batch then appends its lines
+    The first micro-batch publishes the fact from the stock counts with no lines, so weeks
+    whose counts have no sales exist from the start. Each micro-batch appends its lines
     to a line store partitioned by week (and by batch, so a replay rewrites the same
     folders), and rebuilds and replaces exactly the weeks its lines touch, reading only
     those weeks' line partitions.
@@ -79,6 +79,8 @@ def run_daily_sales_stream(lines: DataFrame, checkpoint_dir: str, changes_dir: s
 
 
 SNAPSHOT = "covers"
+# Below the snapshots' folder: the rows of each snapshot, and one row for each finished one.
+SNAPSHOT_ROWS, FINISHED = "rows", "finished"
 
 
 def _latest_per_key(changes: DataFrame) -> DataFrame:
@@ -87,17 +89,17 @@ def _latest_per_key(changes: DataFrame) -> DataFrame:
 
 
 def _newest_snapshot(spark: SparkSession, snapshots_dir: str | None):
-    """(snapshot rows, newest batch they cover), or (None, -1) when there is none."""
+    """(rows of the newest finished snapshot, newest batch they cover), or (None, -1) without one."""
     if not snapshots_dir:
         return None, -1
     try:
-        snapshots = spark.read.parquet(snapshots_dir)
+        finished = spark.read.parquet(posixpath.join(snapshots_dir, FINISHED))
     except AnalysisException:
         return None, -1
-    covered = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    covered = finished.agg(F.max(SNAPSHOT)).first()[0]
     if covered is None:
         return None, -1
-    rows = snapshots.filter(F.col(SNAPSHOT) == covered).drop(SNAPSHOT)
+    rows = spark.read.parquet(posixpath.join(snapshots_dir, SNAPSHOT_ROWS, f"{SNAPSHOT}={covered}"))
     return rows, covered
 
 
@@ -124,15 +126,19 @@ def snapshot_daily_sales(spark: SparkSession, changes_dir: str, snapshots_dir: s
 
     The snapshot is built from the previous snapshot and the batches after it, so its
     cost follows the new changes, and it goes to its own ``covers=N`` folder, so
-    readers of the previous one are never disturbed. Older folders stay until an
-    operator retires them.
+    readers of the previous one are never disturbed. It is recorded as finished only once
+    all its rows are written: a run that stops midway leaves the previous snapshot in
+    use, and the next run writes the folder again. Older folders stay until an operator
+    retires them.
     """
     newest = spark.read.parquet(changes_dir).agg(F.max(BATCH)).first()[0]
     _, covered = _newest_snapshot(spark, snapshots_dir)
     if newest is None or newest <= covered:
         return covered  # nothing new since the last snapshot
     rows = _current_rows(spark, changes_dir, snapshots_dir).filter(F.col(BATCH) <= newest)
-    rows.write.mode("overwrite").parquet(posixpath.join(snapshots_dir, f"{SNAPSHOT}={newest}"))
+    rows.write.mode("overwrite").parquet(posixpath.join(snapshots_dir, SNAPSHOT_ROWS, f"{SNAPSHOT}={newest}"))
+    record = spark.range(newest, newest + 1, numPartitions=1).withColumnRenamed("id", SNAPSHOT)
+    record.write.mode("append").parquet(posixpath.join(snapshots_dir, FINISHED))
     return newest
 
 
@@ -156,14 +162,15 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
                            max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
     """Process every available line into the week-partitioned fact, then stop.
 
-    On a first start the fact is published from the counts alone; on a restart the
-    published fact and line store are kept and the stream resumes from its checkpoint.
+    The first micro-batch publishes the fact from the counts alone before it adds its
+    lines. If it stops midway it runs again as a whole, so a half-written starting fact is
+    replaced. Later ones, also after a restart, keep the published fact and line store.
     """
     line_columns = lines.columns
-    if not _fact_exists(spark, fact_path):
-        publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
         weeks_of_days = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK), max_rows)
         # The batch is used twice (stored, then scanned for its weeks): keep it for the batch.
         dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(BATCH, F.lit(batch_id)).persist()
@@ -183,6 +190,8 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
         replace_partitions(rebuild_weeks(stored, inventory, calendar, weeks, max_rows), fact_path, WEEK)
 
     _run(lines.writeStream.foreachBatch(refresh), checkpoint_dir)
+    if not _fact_exists(spark, fact_path):  # no line has arrived yet
+        publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
 
 
 def current_weekly_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -72,13 +72,15 @@ def test_daily_sales_stream_survives_a_restart(spark, odd, scratch_dir):
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
 
 
-def test_weekly_fact_stream_survives_a_restart(spark, odd, scratch_dir):
+def test_weekly_fact_stream_survives_a_half_written_start_and_a_restart(spark, odd, scratch_dir):
     files = _stage(spark, odd, os.path.join(scratch_dir, "staging"), 4)
     lines_all = read_table(spark, odd, SALES)
     inventory = read_table(spark, odd, INVENTORY)
     calendar = read_table(spark, odd, CALENDAR)
     source = os.path.join(scratch_dir, "source")
     fact_path = os.path.join(scratch_dir, "fact")
+    # A first start that stopped midway: only the weeks of three counts are there.
+    stream.publish_fact_without_lines(spark, lines_all.schema, inventory.limit(3), calendar, fact_path)
     start = time.time() - 100
     for part, offset in ((files[:2], 0), (files[2:], 2)):
         _release(part, source, start + offset)
@@ -89,7 +91,7 @@ def test_weekly_fact_stream_survives_a_restart(spark, odd, scratch_dir):
     assert_same_rows(stream.current_weekly_fact(spark, fact_path), cols, want)
 
 
-def test_daily_sales_snapshot_then_more_lines(spark, odd, scratch_dir):
+def test_daily_sales_snapshots_between_lines_and_half_written_ones(spark, odd, scratch_dir):
     files = _stage(spark, odd, os.path.join(scratch_dir, "staging"), 6)
     schema = read_table(spark, odd, SALES).schema
     source, changes = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "changes")
@@ -100,9 +102,14 @@ def test_daily_sales_snapshot_then_more_lines(spark, odd, scratch_dir):
         _release(part, source, start + offset)
         lines = stream.read_line_stream(spark, source, schema)
         stream.run_daily_sales_stream(lines, os.path.join(scratch_dir, "ckpt"), changes)
+        # Snapshots that stopped midway: the one due next, and a later one.
+        for covers in (offset + 1, 99):
+            part = spark.read.parquet(changes).limit(1)
+            part.write.mode("overwrite").parquet(os.path.join(snapshots, stream.SNAPSHOT_ROWS, f"covers={covers}"))
         stream.snapshot_daily_sales(spark, changes, snapshots)
     covered = stream.snapshot_daily_sales(spark, changes, snapshots)
     assert stream.snapshot_daily_sales(spark, changes, snapshots) == covered  # nothing new: no rewrite
     got = stream.current_daily_sales(spark, changes, snapshots)
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
-    assert sorted(os.listdir(snapshots))[-1].startswith("covers=")
+    finished = spark.read.parquet(os.path.join(snapshots, stream.FINISHED))
+    assert sorted(r["covers"] for r in finished.collect()) == [1, 3, 5]
