@@ -1,4 +1,4 @@
-"""Column expressions and join helpers used across the operators."""
+"""Column expressions used across the operators."""
 
 from shelfwise.functions.columns import (
     exact_sum,
@@ -6,6 +6,5 @@ from shelfwise.functions.columns import (
     ratio,
     us_state_code,
 )
-from shelfwise.functions.joins import broadcast_if_small
 
-__all__ = ["exact_sum", "is_missing", "ratio", "us_state_code", "broadcast_if_small"]
+__all__ = ["exact_sum", "is_missing", "ratio", "us_state_code"]

@@ -16,7 +16,7 @@ Steps, in the order the weekly fact needs them:
 
 Plan: the sums are partially aggregated before their shuffle, and the join reuses that
 shuffle's partitioning on (date, product, store); the stock counts are shuffled once
-on the same keys. The calendar side is broadcast after a size check. Money stays
+on the same keys. Spark broadcasts the calendar while it is small. Money stays
 decimal (summed exactly, see ``exact_sum``); casts to double happen on output.
 """
 
@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_sum
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 SALES_KEYS = ("trans_dt", "prod_key", "store_key")
 POSITION_KEYS = ("cal_dt", "prod_key", "store_key")
@@ -64,16 +63,15 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def calendar_days(calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The calendar's date, weekday and week, broadcast when its size is checked small."""
-    return broadcast_if_small(calendar.select("cal_dt", "day_of_wk_num", "yr_wk_num"), max_rows)
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """The calendar's date, weekday and week."""
+    return calendar.select("cal_dt", "day_of_wk_num", "yr_wk_num")
 
 
 def join_daily_position(
     inventory: DataFrame,
     sales_by_day: DataFrame,
     calendar: DataFrame,
-    max_calendar_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each stock count with its day's sales sums and its calendar weekday and week.
 
@@ -83,7 +81,7 @@ def join_daily_position(
     """
     sums = sales_by_day.withColumnRenamed("trans_dt", "cal_dt")
     with_sales = inventory.join(sums, list(POSITION_KEYS), "left")
-    return with_sales.join(calendar_days(calendar, max_calendar_rows), "cal_dt", "left")
+    return with_sales.join(calendar_days(calendar), "cal_dt", "left")
 
 
 def project_daily_columns(joined: DataFrame) -> DataFrame:
@@ -128,10 +126,9 @@ def daily_position(
     sales: DataFrame,
     inventory: DataFrame,
     calendar: DataFrame,
-    max_calendar_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The full daily stock position (18 columns) from the three source tables."""
-    joined = join_daily_position(inventory, daily_sales(sales), calendar, max_calendar_rows)
+    joined = join_daily_position(inventory, daily_sales(sales), calendar)
     return add_stock_measures(fill_missing_sales(project_daily_columns(joined)))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import is_missing, ratio
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
 
 
@@ -301,14 +300,14 @@ def missing_sales_ratio(sales_by_day: DataFrame, inventory: DataFrame) -> DataFr
     )
 
 
-def fact_grain(inventory: DataFrame, calendar: DataFrame, max_calendar_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_grain(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """The fact's keys with the number of end-of-week counts per key.
 
     The fact has one row per week, product and store of the daily position, and the
     daily position has one row per stock count; neither depends on sales, so the
     sales table need not be read for the fact's row set.
     """
-    cal = broadcast_if_small(calendar.select("cal_dt", "day_of_wk_num", "yr_wk_num"), max_calendar_rows)
+    cal = calendar.select("cal_dt", "day_of_wk_num", "yr_wk_num")
     daily = inventory.select(*POSITION_KEYS).join(cal, "cal_dt", "left")
     return daily.groupBy("yr_wk_num", "prod_key", "store_key").agg(
         F.count_if(F.col("day_of_wk_num") == 6).alias("n_eow_rows")

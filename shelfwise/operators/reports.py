@@ -1,8 +1,8 @@
 """Dashboard reports over the weekly fact, and the checks that keep them honest.
 
-Dimension sides (stores, products, the per-week calendar) are broadcast only after a
-size check, so the fact itself is never shuffled for a lookup join while the
-dimensions stay small; beyond the bound the joins fall back to shuffles.
+Dimension sides (stores, products, the per-week calendar) carry no broadcast hint. Spark
+broadcasts them by their size in bytes, so the fact is not shuffled for a lookup join while
+the dimensions stay small, and joins by shuffle beyond its threshold.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_sum, us_state_code
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import POSITION_KEYS, SALES_KEYS
 from shelfwise.operators.quality import filter_equals
 from shelfwise.operators.weekly import FACT_COLUMNS, FACT_KEYS
@@ -36,30 +35,30 @@ def fact_preview(fact: DataFrame, n: int = 20) -> DataFrame:
     return preview(fact, n, FACT_KEYS)
 
 
-def fact_left_store(fact: DataFrame, store: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_left_store(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Fact rows with their store's state; a store listed twice repeats its rows."""
-    stores = broadcast_if_small(store.select("store_key", "prov_state_cd"), max_rows)
+    stores = store.select("store_key", "prov_state_cd")
     return fact.join(stores, "store_key", "left")
 
 
-def report_geography(fact: DataFrame, store: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def report_geography(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Each fact row with a ``US-XX`` state code, the state exactly as stored.
 
     The code is NULL when the store has no state or is unknown. No aggregation.
     """
-    joined = fact_left_store(fact, store, max_rows)
+    joined = fact_left_store(fact, store)
     return joined.select(
         "yr_wk_num", "prod_key", "store_key", "total_sales_amt", "no_stock_instances",
         us_state_code("prov_state_cd").alias("state_code"),
     )
 
 
-def state_sales_summary(fact: DataFrame, store: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def state_sales_summary(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Sales, stock-out days and rows per state code (NULL one group).
 
     Pass the fact with exact money so the sums do not depend on row order.
     """
-    geo = report_geography(fact, store, max_rows)
+    geo = report_geography(fact, store)
     return geo.groupBy("state_code").agg(
         exact_sum(geo, "total_sales_amt").cast("double").alias("total_sales_amt"),
         F.sum("no_stock_instances").alias("no_stock_instances"),
@@ -72,7 +71,7 @@ def week_month(calendar: DataFrame) -> DataFrame:
     return calendar.groupBy("yr_wk_num").agg(F.avg("mnth_num").alias("month"))
 
 
-def report_monthly(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def report_monthly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each fact row with profit and its week's mean month, sorted by key.
 
     Averaging the calendar per week first gives the same month as joining every day of
@@ -80,7 +79,7 @@ def report_monthly(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT
     amount minus cost; the three measures are rounded half away from zero to five
     places. Pass the fact with exact money: rounding then applies to exact decimals.
     """
-    months = broadcast_if_small(week_month(calendar), max_rows)
+    months = week_month(calendar)
     joined = fact.join(months, "yr_wk_num", "left")
 
     def rounded(c):
@@ -96,14 +95,13 @@ def report_monthly(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT
     return fact_in_key_order(out)
 
 
-def fact_calendar_fanout(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_calendar_fanout(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each fact row once per calendar day of its week; unmatched weeks once with NULLs.
 
     A week has seven calendar days, so every fact row fans out at most seven times.
     """
-    days = broadcast_if_small(calendar, max_rows)
     cal_cols = [c for c in calendar.columns if c != "yr_wk_num"]
-    return fact.join(days, "yr_wk_num", "left").select(*FACT_COLUMNS, *cal_cols)
+    return fact.join(calendar, "yr_wk_num", "left").select(*FACT_COLUMNS, *cal_cols)
 
 
 def collapse_fanout(fanned: DataFrame, keys=FACT_KEYS, measures=("month",)) -> DataFrame:
@@ -112,15 +110,11 @@ def collapse_fanout(fanned: DataFrame, keys=FACT_KEYS, measures=("month",)) -> D
 
 
 def fact_unknown_dimension_keys(
-    fact: DataFrame, product: DataFrame, store: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+    fact: DataFrame, product: DataFrame, store: DataFrame,
 ) -> DataFrame:
     """Fact rows whose product or store is missing from its master (NULL keys count as missing)."""
-    products = broadcast_if_small(
-        product.select("prod_key").distinct().withColumn("_has_product", F.lit(True)), max_rows
-    )
-    stores = broadcast_if_small(
-        store.select("store_key").distinct().withColumn("_has_store", F.lit(True)), max_rows
-    )
+    products = product.select("prod_key").distinct().withColumn("_has_product", F.lit(True))
+    stores = store.select("store_key").distinct().withColumn("_has_store", F.lit(True))
     flagged = fact.join(products, "prod_key", "left").join(stores, "store_key", "left").select(
         "yr_wk_num", "prod_key", "store_key",
         F.col("_has_product").isNull().alias("missing_product"),
@@ -150,12 +144,9 @@ def dimension_duplicate_keys(product: DataFrame, store: DataFrame) -> DataFrame:
     return dups(product, "prod_key", "product_master").unionByName(dups(store, "store_key", "store_master"))
 
 
-def saturday_stock_rows(inventory: DataFrame, calendar: DataFrame, eow_day: int = 6,
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def saturday_stock_rows(inventory: DataFrame, calendar: DataFrame, eow_day: int = 6) -> DataFrame:
     """Stock counts taken on the last weekday, with their week; dates off the calendar excluded."""
-    eow = broadcast_if_small(
-        filter_equals(calendar, "day_of_wk_num", eow_day).select("cal_dt", "yr_wk_num"), max_rows
-    )
+    eow = filter_equals(calendar, "day_of_wk_num", eow_day).select("cal_dt", "yr_wk_num")
     return inventory.join(eow, "cal_dt", "inner").select(
         "cal_dt", "prod_key", "store_key", "inventory_on_hand_qty", "inventory_on_order_qty", "yr_wk_num"
     )
@@ -171,11 +162,10 @@ def sales_without_inventory(sales_by_day: DataFrame, inventory: DataFrame) -> Da
     return sales_by_day.join(counts, list(SALES_KEYS), "left_anti")
 
 
-def inventory_outside_calendar(inventory: DataFrame, calendar: DataFrame,
-                               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def inventory_outside_calendar(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Count dates with no calendar row and their row counts (aggregated before the join)."""
     per_date = inventory.groupBy("cal_dt").agg(F.count(F.lit(1)).alias("n_rows"))
-    known = broadcast_if_small(calendar.select("cal_dt"), max_rows)
+    known = calendar.select("cal_dt")
     return per_date.join(known, "cal_dt", "left_anti")
 
 
@@ -210,7 +200,7 @@ def previous_weeks(calendar: DataFrame) -> DataFrame:
     return shifted.join(day_week, "prev_dt", "left").select("yr_wk_num", "prev_yr_wk_num")
 
 
-def fact_week_over_week(fact: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_week_over_week(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each fact row with the same product and store's figures of the previous week.
 
     Built as an equi-join of the fact with itself on (previous week, product, store),
@@ -218,7 +208,7 @@ def fact_week_over_week(fact: DataFrame, calendar: DataFrame, max_rows: int = DE
     store, so a product-store pair with many weeks never lands in one task whole.
     The previous figures are NULL when that week has no fact row.
     """
-    weeks = broadcast_if_small(previous_weeks(calendar), max_rows)
+    weeks = previous_weeks(calendar)
     current = fact.join(weeks, "yr_wk_num", "left")
     prior = fact.select(
         F.col("yr_wk_num").alias("prev_yr_wk_num"), "prod_key", "store_key",
@@ -253,8 +243,7 @@ def store_week_stockout_rank(fact: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def state_month_sales(daily: DataFrame, calendar: DataFrame, store: DataFrame,
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def state_month_sales(daily: DataFrame, calendar: DataFrame, store: DataFrame) -> DataFrame:
     """Sales, cost and out-of-stock days per state code and calendar month.
 
     Built from the daily position, so a week that spans two months is split by its
@@ -263,8 +252,8 @@ def state_month_sales(daily: DataFrame, calendar: DataFrame, store: DataFrame,
     Count dates missing from the calendar fall into a NULL month; stores without a
     state or without a master row into a NULL state code.
     """
-    months = broadcast_if_small(calendar.select("cal_dt", "cal_yr_num", "mnth_num"), max_rows)
-    states = broadcast_if_small(store.select("store_key", "prov_state_cd").distinct(), max_rows)
+    months = calendar.select("cal_dt", "cal_yr_num", "mnth_num")
+    states = store.select("store_key", "prov_state_cd").distinct()
     dated = daily.join(months, "cal_dt", "left").join(states, "store_key", "left")
     coded = dated.withColumn("state_code", us_state_code("prov_state_cd"))
     return coded.groupBy("state_code", "cal_yr_num", "mnth_num").agg(

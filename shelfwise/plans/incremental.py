@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import daily_position
 from shelfwise.operators.weekly import FACT_COLUMNS, weekly_fact
 from shelfwise.sources.files import overwrite_parquet, replace_partitions
@@ -37,12 +36,12 @@ def read_fact_by_week(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
-def touched_weeks(lines: DataFrame, calendar: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list:
+def touched_weeks(lines: DataFrame, calendar: DataFrame) -> list:
     """Distinct weeks of the lines' dates (``None`` for dates outside the calendar).
 
     The list is bounded by the calendar's number of weeks, plus one for ``None``.
     """
-    weeks = broadcast_if_small(calendar.select("cal_dt", WEEK), max_rows)
+    weeks = calendar.select("cal_dt", WEEK)
     dates = lines.select(F.col("trans_dt").alias("cal_dt")).distinct()
     return [r[WEEK] for r in dates.join(weeks, "cal_dt", "left").select(WEEK).distinct().collect()]
 
@@ -66,12 +65,11 @@ def days_of_weeks(date: str, calendar: DataFrame, weeks: list) -> Column:
     return inside | F.col(date).isNull() | ~F.col(date).isin([d["cal_dt"] for d in days])
 
 
-def rebuild_weeks(all_lines: DataFrame, inventory: DataFrame, calendar: DataFrame, weeks: list,
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rebuild_weeks(all_lines: DataFrame, inventory: DataFrame, calendar: DataFrame, weeks: list) -> DataFrame:
     """Fact rows of ``weeks`` only, from the lines and stock counts of their days."""
     lines = all_lines.filter(days_of_weeks("trans_dt", calendar, weeks))
     counts = inventory.filter(days_of_weeks("cal_dt", calendar, weeks))
-    return weekly_fact(daily_position(lines, counts, calendar, max_rows))
+    return weekly_fact(daily_position(lines, counts, calendar))
 
 
 def refresh_weeks(spark, fact_path: str, new_lines: DataFrame, all_lines: DataFrame,

@@ -2,10 +2,8 @@
 
 Every function here takes a Spark session and the folder that holds the source tables
 (one Parquet table per name, see ``shelfwise.sources.tables``), reads what it needs and
-returns a DataFrame. Read-only jobs only plan their work when called, apart from small
-jobs that check a dimension's size before broadcasting it and, where one result feeds
-two parts of a plan, a checkpoint of it; the work itself runs when the caller acts on
-the result. Jobs that publish files do their writes when called, under a new folder of
+returns a DataFrame. Read-only jobs only plan their work when called; the work itself runs
+when the caller acts on the result. Jobs that publish files do their writes when called, under a new folder of
 the session's shared folder unless given one, and return a DataFrame over what they
 wrote.
 

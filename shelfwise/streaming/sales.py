@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shelfwise.operators.daily import SALES_KEYS, SALES_MEASURES, daily_position, daily_sales, money_to_double
 from shelfwise.operators.weekly import weekly_fact
 from shelfwise.plans.incremental import (
@@ -158,8 +157,7 @@ def publish_fact_without_lines(spark: SparkSession, lines_schema: T.StructType,
 
 
 def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: DataFrame, calendar: DataFrame,
-                           checkpoint_dir: str, lines_dir: str, fact_path: str,
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> None:
+                           checkpoint_dir: str, lines_dir: str, fact_path: str) -> None:
     """Process every available line into the week-partitioned fact, then stop.
 
     The first micro-batch publishes the fact from the counts alone before it adds its
@@ -171,7 +169,7 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
-        weeks_of_days = broadcast_if_small(calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK), max_rows)
+        weeks_of_days = calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK)
         # The batch is used twice (stored, then scanned for its weeks): keep it for the batch.
         dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(BATCH, F.lit(batch_id)).persist()
         try:
@@ -187,7 +185,7 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
         if not weeks:
             return
         stored = spark.read.parquet(lines_dir).filter(week_filter(weeks)).select(*line_columns)
-        replace_partitions(rebuild_weeks(stored, inventory, calendar, weeks, max_rows), fact_path, WEEK)
+        replace_partitions(rebuild_weeks(stored, inventory, calendar, weeks), fact_path, WEEK)
 
     _run(lines.writeStream.foreachBatch(refresh), checkpoint_dir)
     if not _fact_exists(spark, fact_path):  # no line has arrived yet

@@ -1,7 +1,7 @@
 """Physical plans: shuffles, broadcasts and scans are the ones a large run needs.
 
-Adaptive execution is turned off and automatic broadcasts disabled while planning, so
-the plans are those Spark would choose for inputs too large to broadcast.
+Adaptive execution is turned off while planning, and the broadcast threshold lies between the
+small dimensions and the large tables, as it does for large inputs.
 """
 
 from __future__ import annotations
@@ -12,14 +12,17 @@ import re
 
 import pytest
 
+from shelfwise.operators import daily, reports, weekly
 from shelfwise.plans import jobs
+from shelfwise.sources.tables import CALENDAR, INVENTORY, SALES, STORE, read_table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture()
 def large_input_planning(spark):
     saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12000")
     yield
     for k, v in saved.items():
         spark.conf.set(k, v)
@@ -55,7 +58,7 @@ def test_sales_scan_reads_only_needed_columns(spark, sf001, large_input_planning
 
 def test_fact_reports_do_not_shuffle_the_fact_for_dimensions(spark, sf001, large_input_planning):
     plan = plan_text(jobs.report_geography(spark, sf001))
-    # The three fact shuffles only; the store side is broadcast after its size check.
+    # The three fact shuffles only; the store side is broadcast for its size.
     assert operators(plan, "Exchange") == 3
     assert operators(plan, "BroadcastExchange") == 2
 
@@ -113,14 +116,23 @@ def test_week_over_week_reads_the_lines_once(spark, sf001, large_input_planning)
     assert "Window" not in plan
 
 
-def test_a_dimension_over_the_bound_is_joined_by_shuffle(spark, sf001, large_input_planning):
-    from shelfwise.operators import daily
-    from shelfwise.sources.tables import CALENDAR, INVENTORY, SALES, read_table
-
+def test_a_dimension_over_the_threshold_is_joined_by_shuffle(spark, sf001, large_input_planning):
     cal, inv, sales = (read_table(spark, sf001, t) for t in (CALENDAR, INVENTORY, SALES))
-    small_bound = daily.daily_position(sales, inv, cal, max_calendar_rows=5)
-    plan = plan_text(small_bound)
+    broadcast = [tuple(r) for r in daily.daily_position(sales, inv, cal).collect()]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = daily.daily_position(sales, inv, cal)
+    plan = plan_text(shuffled)
     assert operators(plan, "BroadcastExchange") == 0
     assert operators(plan, "SortMergeJoin") == 2
-    default = daily.daily_position(sales, inv, cal)
-    assert small_bound.exceptAll(default).count() == 0 and default.exceptAll(small_bound).count() == 0
+    assert_same_rows(shuffled, shuffled.columns, broadcast)
+
+
+def test_planning_starts_no_job(spark, sf001):
+    cal, inv, sales, stores = (read_table(spark, sf001, t) for t in (CALENDAR, INVENTORY, SALES, STORE))
+    spark.sparkContext.setJobGroup("planning", "only planned")
+    try:
+        fact = weekly.weekly_fact(daily.daily_position(sales, inv, cal))
+        plan_text(reports.report_monthly(reports.fact_left_store(fact, stores), cal))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
