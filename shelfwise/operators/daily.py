@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import exact_sum
+from shelfwise.functions.columns import cast_columns, exact_sum
 
 SALES_KEYS = ("trans_dt", "prod_key", "store_key")
 POSITION_KEYS = ("cal_dt", "prod_key", "store_key")
@@ -134,8 +134,7 @@ def daily_position(
 
 def money_to_double(df: DataFrame, columns) -> DataFrame:
     """Cast money columns to double for output, keeping every other column as it is."""
-    cols = set(columns)
-    return df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns])
+    return cast_columns(df, {c: "double" for c in columns})
 
 
 def daily_stock_position_output(daily: DataFrame) -> DataFrame:

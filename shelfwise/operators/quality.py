@@ -50,15 +50,6 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     return missing_counts(df).select(F.lit(table_name).alias("table_name"), "column_name", "n_missing", "n_rows")
 
 
-def null_fractions(df: DataFrame, stage: str) -> DataFrame:
-    """Share of missing values per column; NULL when the input has no rows."""
-    return missing_counts(df).select(
-        F.lit(stage).alias("stage"),
-        "column_name",
-        ratio(F.col("n_missing"), F.col("n_rows")).alias("null_fraction"),
-    )
-
-
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 _SLOTS = (("l", "long"), ("d", "double"), ("dt", "date"), ("ts", "timestamp"), ("s", "string"))
 
@@ -116,11 +107,6 @@ def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
     return _every_column(tables, counts, "n_distinct")
 
 
-def distinct_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Distinct values per column of one table, NULL counted as one value when present."""
-    return distinct_counts_of({table_name: df})
-
-
 def approx_distinct_counts_of(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values per table and column with HyperLogLog++ sketches.
 
@@ -144,11 +130,6 @@ def approx_distinct_counts_of(tables: dict[str, DataFrame], rsd: float = 0.01) -
     return _every_column(tables, counts, "n_distinct_approx")
 
 
-def approx_distinct_counts(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column of one table."""
-    return approx_distinct_counts_of({table_name: df}, rsd)
-
-
 def duplicate_keys(df: DataFrame, keys, count_name: str = "unique_entries") -> DataFrame:
     """Key values held by more than one row, with their row count (NULL keys group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
@@ -165,16 +146,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.filter(F.col(column) == F.lit(value))
 
 
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns in place, keeping the column order."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column; NULL is one of them when present."""
-    return df.select(column).distinct()
-
-
 def date_range(df: DataFrame, column: str, table_name: str) -> DataFrame:
     """Earliest and latest value of a date column in one pass; NULLs ignored."""
     return df.agg(F.min(column).alias("min_dt"), F.max(column).alias("max_dt")).select(

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import cast_columns
 from shelfwise.operators import daily, quality, reports
 
 
@@ -26,9 +27,7 @@ def test_profiles_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "a bigint, s string")
     counts = {r["column_name"]: (r["n_missing"], r["n_rows"]) for r in quality.missing_counts(empty).collect()}
     assert counts == {"a": (0, 0), "s": (0, 0)}
-    fractions = [r["null_fraction"] for r in quality.null_fractions(empty, "x").collect()]
-    assert fractions == [None, None]
-    assert {r["n_distinct_approx"] for r in quality.approx_distinct_counts(empty, "t").collect()} == {0}
+    assert {r["n_distinct_approx"] for r in quality.approx_distinct_counts_of({"t": empty}).collect()} == {0}
 
 
 def test_distinct_counts_match_exact_rules(spark):
@@ -36,9 +35,9 @@ def test_distinct_counts_match_exact_rules(spark):
         [("NY", Decimal("1.50"), 0.0), (" ny", Decimal("1.5"), -0.0), ("NY", None, None), (None, None, float("nan"))],
         "s string, m decimal(18,2), x double",
     )
-    exact = {r["column_name"]: r["n_distinct"] for r in quality.distinct_counts(df, "t").collect()}
+    exact = {r["column_name"]: r["n_distinct"] for r in quality.distinct_counts_of({"t": df}).collect()}
     assert exact == {"s": 3, "m": 2, "x": 3}
-    approx = {r["column_name"]: r["n_distinct_approx"] for r in quality.approx_distinct_counts(df, "t").collect()}
+    approx = {r["column_name"]: r["n_distinct_approx"] for r in quality.approx_distinct_counts_of({"t": df}).collect()}
     assert approx == {"s": 2, "m": 1, "x": 2}
 
 
@@ -121,9 +120,8 @@ def test_estimates_lie_within_five_percent_of_exact_counts(spark, sf001):
 def test_small_generic_operators(spark):
     df = spark.createDataFrame([(1, "6"), (2, None), (2, "6")], "k int, d string")
     assert quality.filter_equals(df, "k", 2).count() == 2
-    cast = quality.cast_columns(df, {"d": "int"})
+    cast = cast_columns(df, {"d": "int"})
     assert cast.columns == ["k", "d"] and dict(cast.dtypes)["d"] == "int"
-    assert sorted((r.d or "") for r in quality.distinct_values(df, "d").collect()) == ["", "6"]
     assert [r.d for r in reports.sorted_distinct(df, "d").collect()] == [None, "6"]
     assert [r.k for r in reports.preview(df, 2, ["k"]).collect()] == [1, 2]
     assert quality.row_count(df, "t", F.col("k") == 2).first()["n_rows"] == 2
