@@ -59,8 +59,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph with a copy or near copy elsewhere, and which of them stays."""
-    return paragraphs.repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Every paragraph or passage with a copy elsewhere, and which of them stays."""
+    return paragraphs.repeats(read_table(spark, data_dir, "documents"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

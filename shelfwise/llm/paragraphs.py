@@ -10,11 +10,17 @@ In a band that many classes share, each is first compared with the most and the
 which links most groups of near copies without pairing all their members. Where a band still
 holds several components, its classes are compared across components by an exact join on
 their rarest shingles, so no similar pair that shares a band is lost.
+
+A passage can also be repeated inside longer paragraphs, or across their breaks, where the
+text around it differs. So runs of ``PASSAGE_WORDS`` words are compared too, for equal words.
+They begin where the hash of a shingle is the least of ``REACH`` in a row, which depends on
+nothing but the words there: of any copied run of ``PASSAGE_WORDS + REACH - 1`` words, both
+places have a passage in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,10 @@ SIMILARITY = 0.8
 LEAST_WORDS = 12
 RECALL = 0.997
 ROWS = 2
+#: A multiple of ``SHINGLE_WORDS``.
+PASSAGE_WORDS = 30
+#: A power of 2.
+REACH = 16
 _REMOVE = "paragraphs to remove"
 
 
@@ -56,7 +66,29 @@ class _Lines:
         self.first, self.sizes = first[long], sizes[long]
         self.start, self.end = starts[self.first], ends[self.first + self.sizes - 1]
         self.hash = mix(totals[long]).view(np.int64)
-        self.words = words
+        self.words, self.starts, self.ends = words, starts, ends
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of every paragraph."""
+        return self.start, self.end, self.hash
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of the passages of the whole text, which overlap."""
+        shingles = shingle_hashes(self.words, SHINGLE_WORDS)
+        if len(self.words) < PASSAGE_WORDS + REACH - 1:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        least = shingles
+        for k in range(REACH.bit_length() - 1):
+            least = np.minimum(least[: -(1 << k)], least[1 << k :])
+        # The largest of the minima around a shingle is its own hash if it is any of them.
+        around = np.concatenate([np.zeros(REACH - 1, np.uint64), least, np.zeros(REACH - 1, np.uint64)])
+        for k in range(REACH.bit_length() - 1):
+            around = np.maximum(around[: -(1 << k)], around[1 << k :])
+        at = np.flatnonzero(shingles == around)
+        at = at[at <= len(self.words) - PASSAGE_WORDS]
+        parts = np.arange(0, PASSAGE_WORDS, SHINGLE_WORDS)
+        found = mix((shingles[at[:, None] + parts] * (2 * parts + 3).astype(np.uint64)).sum(axis=1, dtype=np.uint64))
+        return self.starts[at], self.ends[at + PASSAGE_WORDS - 1], found.view(np.int64)
 
     def shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """All shingles within paragraphs, and where those of each paragraph begin."""
@@ -66,15 +98,15 @@ class _Lines:
         return shingle_hashes(self.words, SHINGLE_WORDS)[at], begin
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, n_bytes, hash`` of every paragraph."""
+def _occurrences(docs: DataFrame, spans: Callable[[_Lines], tuple[np.ndarray, np.ndarray, np.ndarray]] = _Lines.spans) -> DataFrame:
+    """``doc_id, start, n_bytes, hash`` of every paragraph, or of other spans."""
     key = docs.select("doc_id").schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [_Lines(t.as_py()) for t in batch.column(1)]
-            owner = np.repeat(np.arange(len(lines)), [len(x.hash) for x in lines])
-            columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in ([x.start for x in lines], [x.end - x.start for x in lines], [x.hash for x in lines])]
+            found = [spans(_Lines(t.as_py())) for t in batch.column(1)]
+            owner = np.repeat(np.arange(len(found)), [len(h) for _, _, h in found])
+            columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in ([a for a, _, _ in found], [b - a for a, b, _ in found], [h for _, _, h in found])]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["doc_id", "start", "n_bytes", "hash"])
 
     rows = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
@@ -220,21 +252,54 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Passages with equal words in several places, outside the removed paragraphs ``gone``.
+
+    Those paragraphs don't count, or the only copy left could be in one of them. A passage
+    that overlaps its own first copy, as in a text that repeats one word, stays.
+    """
+    places = _occurrences(docs, _Lines.passages)
+    several = places.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places")).where("places > 1")
+    met = places.join(several, F.col("hash") == F.col("of"), "left_semi").distinct()
+    cut = gone.select(F.col("doc_id").alias("gone_id"), F.col("start").alias("gone_start"), (F.col("start") + F.col("n_bytes")).alias("gone_end"))
+    inside = (F.col("doc_id") == F.col("gone_id")) & (F.col("start") < F.col("gone_end")) & (F.col("gone_start") < F.col("start") + F.col("n_bytes"))
+    left = met.join(cut, inside, "left_anti").checkpoint()
+    repeated = left.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "n_bytes")).alias("first")).where("places > 1")
+    return left.join(repeated, F.col("hash") == F.col("of")).select(
+        "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
+        ((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.n_bytes"))).alias("removed"),
+    )
+
+
+def repeats(docs: DataFrame) -> DataFrame:
+    """Repeated paragraphs, and repeated passages in what remains without them.
+
+    Columns are those of ``repeated_paragraphs``. A long repeat has several passages, which
+    overlap; up to ``REACH - 1`` words at either end of it may belong to none.
+    """
+    whole = repeated_paragraphs(docs).checkpoint()
+    return whole.unionByName(_repeated_passages(docs, whole.where("removed")))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated paragraphs removed from ``text``, other columns and all rows unchanged.
+    """``docs`` without repeated paragraphs and passages in ``text``, other columns and all rows unchanged.
 
-    A removed paragraph takes one line break with it. A text may become empty.
+    A removed paragraph takes one line break with it, and a passage inside a line the space
+    after it. A text may become empty.
     """
-    gone = repeated_paragraphs(docs).where("removed").groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set(F.struct("start", "hash")).alias(_REMOVE))
+    gone = repeats(docs).where("removed").groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set(F.struct("start", "hash")).alias(_REMOVE))
     text = docs.columns.index("text")
 
     def cut(text: str, gone: list[dict]) -> str:
         lines, gone, data = _Lines(text), {(g["start"], g["hash"]) for g in gone}, text.encode("utf-8", "surrogatepass")
+        spans = [(a, b) for x in (lines.spans(), lines.passages()) for a, b, h in zip(*(c.tolist() for c in x), strict=True) if (a, h) in gone]
         kept, at = [], 0
-        for start, end, h in zip(lines.start.tolist(), lines.end.tolist(), lines.hash.tolist(), strict=True):
-            if (start, h) in gone:
+        for start, end in sorted(spans):
+            if start > at:
                 kept.append(data[at:start])
-                at = end + (data[end : end + 1] == b"\n")
+            if end > at:
+                whole = not data[data.rfind(b"\n", 0, start) + 1 : start].strip()
+                at = end + (data[end : end + 1] in ((b"\n", b" ") if whole else (b" ",)))
         return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -144,6 +144,24 @@ def test_repeated_paragraphs_go_once(spark, odd_docs, no_docs):
     assert paragraphs.without_repeats(no_docs).isEmpty() and paragraphs.repeated_paragraphs(no_docs).isEmpty()
 
 
+def test_passages_inside_longer_lines_go_once(spark):
+    """Copies of 50 words between other words are found wherever they begin and the lines break."""
+    rows, copied = [], {}
+    for k in range(40):
+        passage = copied[k] = words(50, 500 + k)
+        rows.append((k, words(70 + k, 600 + k) + " " + passage + " " + words(60, 700 + k)))
+        rows.append((100 + k, words(90, 800 + k) + " " + (passage.replace(" ", "\n") if k % 2 else passage) + " " + words(50 + k, 900 + k)))
+    rows.append((200, "again " * 500))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before, after = dict(rows), {r["doc_id"]: r["text"] for r in paragraphs.without_repeats(docs).collect()}
+    for k, passage in copied.items():
+        assert after[k] == before[k]
+        left = after[100 + k].split()
+        assert left[:90] == before[100 + k].split()[:90] and left[-50 - k :] == before[100 + k].split()[-50 - k :]
+        assert len(left) - 140 - k <= 50 - paragraphs.PASSAGE_WORDS
+    assert paragraphs.PASSAGE_WORDS <= len(after[200].split()) < 100
+
+
 def test_crowds_of_edited_paragraphs_equal_brute_force(spark):
     """Many edits of a few texts share bands, and no link between them is lost."""
     rng, lines = random.Random(5), []
