@@ -6,7 +6,10 @@ every text, and the smallest draw stands for the text. Two texts then agree on a
 with a probability equal to their generalised Jaccard similarity, the sum of the smaller
 weights over the sum of the larger. A fingerprint holds 16 bits of each sample.
 
-Shingles are hashed to ``TERMS`` values, for each of which the variables are tabulated.
+The variables are tabulated in ``TERMS`` rows. One part of a shingle's hash picks the row of
+its first gamma variable, another that of the second and the uniform one. The two are
+independent, and different shingles share both rows once in ``TERMS`` squared, so long texts
+don't agree by chance.
 """
 
 from __future__ import annotations
@@ -27,12 +30,12 @@ TERMS = 1 << 16
 CHUNK = 8192
 
 @cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each term and sample: the logarithm of its draw at weight 1, and ``r`` and ``beta``."""
+def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each row and sample: the logarithm of ``c``, what ``r`` and ``beta`` add to it at weight 1, and both of these."""
     uniform = np.random.Generator(np.random.PCG64(20240229)).random
     gamma = lambda: -np.log1p(-uniform((TERMS, SAMPLES), np.float32)) - np.log1p(-uniform((TERMS, SAMPLES), np.float32))
     r, c, beta = np.maximum(gamma(), 1e-6), np.maximum(gamma(), 1e-6), uniform((TERMS, SAMPLES), np.float32)
-    return np.log(c) + r * beta - r, r, beta
+    return np.log(c), r * beta - r, r, beta
 
 
 def signature(text: str | None) -> np.ndarray:
@@ -41,15 +44,16 @@ def signature(text: str | None) -> np.ndarray:
     n = min(SHINGLE_WORDS, len(hashes))
     best = np.full(SAMPLES, np.inf, np.float32)
     if n:
-        terms, weights = np.unique(shingle_hashes(hashes, n) >> np.uint64(48), return_counts=True)
-        draw, r, beta = _draws()
+        terms, weights = np.unique(shingle_hashes(hashes, n), return_counts=True)
+        one, two = (terms >> np.uint64(48)).astype(np.int64), (terms >> np.uint64(16)).astype(np.int64) % TERMS
+        log_c, added, r, beta = _draws()
         for at in range(0, len(terms), CHUNK):
-            best = np.minimum(best, draw[terms[at : at + CHUNK]].min(axis=0))
-        often = weights > 1
-        for at in range(0, int(often.sum()), CHUNK):
-            some = terms[often][at : at + CHUNK]
-            steps = np.floor(np.log(weights[often][at : at + CHUNK, None]).astype(np.float32) / r[some] + beta[some])
-            best = np.minimum(best, (draw[some] - r[some] * steps).min(axis=0))
+            best = np.minimum(best, (log_c[one[at : at + CHUNK]] + added[two[at : at + CHUNK]]).min(axis=0))
+        often = np.flatnonzero(weights > 1)
+        for at in range(0, len(often), CHUNK):
+            some = often[at : at + CHUNK]
+            steps = np.floor(np.log(weights[some, None]).astype(np.float32) / r[two[some]] + beta[two[some]])
+            best = np.minimum(best, (log_c[one[some]] + added[two[some]] - r[two[some]] * steps).min(axis=0))
     return ((best.view(np.uint32) * np.uint32(2654435761)) >> np.uint32(16)).astype(">u2")
 
 

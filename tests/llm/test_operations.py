@@ -111,6 +111,15 @@ def test_fingerprints_estimate_weighted_jaccard(odd_docs, no_docs):
     assert fingerprints.fingerprint(no_docs, others=["lang"]).isEmpty()
 
 
+def test_long_unrelated_texts_have_unlike_fingerprints():
+    rng = np.random.default_rng(8)
+    for n in (20_000, 200_000):
+        one, two = (" ".join(map(str, rng.integers(0, 1 << 40, n))) for _ in range(2))
+        assert (fingerprints.signature(one) == fingerprints.signature(two)).mean() < 0.03
+        half = " ".join(one.split()[: n // 2] + two.split()[n // 2 :])
+        assert abs((fingerprints.signature(one) == fingerprints.signature(half)).mean() - 1 / 3) < 0.15
+
+
 def test_simhash_groups_equal_brute_force(spark, odd_docs, no_docs):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(40)]
