@@ -33,8 +33,8 @@ from shelfwise.sources.storage import shared_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shorter paragraphs, such as headings, licence lines and greetings, may repeat.
-LEAST_WORDS = 12
+#: Shorter paragraphs have no shingle, and may repeat.
+LEAST_WORDS = SHINGLE_WORDS
 RECALL = 0.997
 ROWS = 2
 #: A multiple of ``SHINGLE_WORDS``.

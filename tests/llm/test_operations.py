@@ -153,6 +153,13 @@ def test_repeated_paragraphs_go_once(spark, odd_docs, no_docs):
     assert paragraphs.without_repeats(no_docs).isEmpty() and paragraphs.repeated_paragraphs(no_docs).isEmpty()
 
 
+def test_short_paragraphs_go_once(spark):
+    lines = {k: words(k, 40 + k) for k in range(4, 12)}
+    docs = spark.createDataFrame([(d, "\n".join([words(20, 60 + d), *lines.values()])) for d in range(3)], "doc_id long, text string")
+    after = {r["doc_id"]: r["text"] for r in paragraphs.without_repeats(docs).collect()}
+    assert after == {0: "\n".join([words(20, 60), *lines.values()])} | {d: words(20, 60 + d) + "\n" + lines[4] + "\n" for d in (1, 2)}
+
+
 def test_passages_inside_longer_lines_go_once(spark):
     """Copies of 50 words between other words are found wherever they begin and the lines break."""
     rows, copied = [], {}
