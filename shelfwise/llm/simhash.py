@@ -29,6 +29,7 @@ from shelfwise.sources.storage import shared_root
 
 BITS = 64
 SEED = 42
+_ROW = "hash of the row"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -107,14 +108,21 @@ def hex_fingerprint(column: str) -> F.Column:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, its columns unchanged.
 
-    The row with the group's smallest ``doc_id`` stays; of repeated rows with that id, one.
-    A group whose rows all lack a ``doc_id`` keeps them all, since nothing tells them apart.
+    The row with the group's smallest ``doc_id`` stays, and one without an id only if all
+    rows of the group lack one; hashes of the rows decide between equal ids. Different texts
+    with the same id are different documents.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    counts = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("repeats"))
-    gone = counts.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = counts.groupBy("doc_id").agg(F.sum("repeats").alias("repeats")).where("repeats > 1").select("doc_id")
-    kept = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id") == F.col("gone_id"), "left_anti")
-    twice = kept.join(repeated.withColumnRenamed("doc_id", "twice_id"), F.col("doc_id") == F.col("twice_id"), "left_semi")
-    once = kept.join(repeated.withColumnRenamed("doc_id", "twice_id"), F.col("doc_id") == F.col("twice_id"), "left_anti")
-    return once.unionByName(twice.dropDuplicates(["doc_id"]))
+    shared_root(docs.sparkSession)
+    row = F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind])
+    marked = docs.select(F.struct("doc_id", row.alias("row")).alias("doc_id"), "text")
+    prints = fingerprints(marked, shingle_words).select("doc_id.*", "fingerprint").checkpoint()
+    counts = prints.groupBy("fingerprint", "doc_id", "row").agg(F.count("*").alias("repeats"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "repeats")
+    classes = counts.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    groups = components(links(prints, max_distance))
+    rooted = classes.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("component", "fingerprint"))
+    stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.row").alias("kept_row"), "first.repeats").checkpoint()
+    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (row == F.col("kept_row"))
+    once = docs.join(stay.where("repeats = 1"), same, "left_semi")
+    twice = docs.join(stay.where("repeats > 1"), same, "left_semi").withColumn(_ROW, row).dropDuplicates([_ROW]).drop(_ROW)
+    return once.unionByName(twice)

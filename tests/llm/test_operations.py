@@ -136,6 +136,10 @@ def test_simhash_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert {(1, 1), (2, 1), (3, 3), (4, 3), (8, 3)} <= rows
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.where("doc_id in (2, 4, 8)").isEmpty() and kept.where("doc_id is null").count() == 1
+    assert {r["text"] for r in kept.where("doc_id = 7").collect()} == {"x", "another text"}
+    unnamed = odd_docs.where("doc_id in (1, 7)").withColumn("doc_id", F.lit(None).cast("long"))
+    again = simhash.drop_near_duplicates(odd_docs.unionByName(unnamed).unionByName(unnamed))
+    assert again.exceptAll(kept).isEmpty() and kept.exceptAll(again).isEmpty()
     assert simhash.near_duplicates(no_docs).isEmpty() and simhash.drop_near_duplicates(no_docs).isEmpty()
     with pytest.raises(ValueError, match="bits"):
         simhash.links(spark.createDataFrame([(1,)], "fingerprint long"), 3)
