@@ -1,15 +1,14 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has 64 bits, each decided by a majority of the document's word shingles.
 Documents are linked when their fingerprints differ in few bits, and groups are the
 connected components of those links.
 
-To find the links, a fingerprint is seen as segments, and the small Hamming ball around
-each segment's value is enumerated. Two fingerprints within two bits of each other always
-reach a common value with at most one change each, in whichever segments the changes lie.
-Tables are looked up by the changed segment together with the other segments' bits: a
-segment value alone can be shared by any number of documents, while no more than 65
-fingerprints can meet in such an entry. Complete distances are verified on what meets.
+To find the links, each whole fingerprint is listed with all values that differ from it in
+one bit. Two fingerprints within two bits of each other always have such a value in common.
+Tables of segments, as in multi-index hashing, are not used: any number of documents can
+share a segment, while no more than 65 fingerprints can meet in a whole value. Complete
+distances are verified on what meets.
 Documents with equal fingerprints are taken as one, so groups of copies of any size cost
 one fingerprint.
 """
@@ -69,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints that connect all those within ``max_distance``.
 
-    Of the fingerprints that meet in one table entry, each is paired with the next larger
+    Of the fingerprints that meet in one value, each is paired with the next larger
     one; that keeps them connected without forming all pairs. ``max_distance`` is 0 or 2.
     """
     if max_distance not in (0, 2):
