@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, languages, mixing, paragraphs, repeats, simhash, topk, toxicity
+from shelfwise.llm import bpe, languages, mixing, neighbours, paragraphs, repeats, simhash, topk, toxicity
 from shelfwise.sources.tables import read_table
 
 
@@ -52,6 +52,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def nearest_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one, by Euclidean distance."""
+    vectors = neighbours.usable(read_table(spark, data_dir, "embeddings"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
