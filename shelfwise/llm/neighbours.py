@@ -131,9 +131,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_block: in
     given = dealt(vectors, across).select("vec_id", "vector", every(down).alias("down"), F.col("block").alias("across"))
 
     def cell(one: pa.Table, other: pa.Table) -> pa.Table:
-        ids = one.column("vec_id").to_numpy()
-        found = _nearest_in_cell(ids, _matrix(one.column("vector"), width), other.column("vec_id").to_numpy(), _matrix(other.column("vector"), width), k)
-        rows = [(row, query, i, d) for row, query, near in zip(one.column("row").to_pylist(), ids.tolist(), found, strict=True) for d, i in near]
+        rows = []
+        if len(one) and len(other):
+            ids = one.column("vec_id").to_numpy()
+            found = _nearest_in_cell(ids, _matrix(one.column("vector"), width), other.column("vec_id").to_numpy(), _matrix(other.column("vector"), width), k)
+            rows = [(row, query, i, d) for row, query, near in zip(one.column("row").to_pylist(), ids.tolist(), found, strict=True) for d, i in near]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], ["row", "query_id", "vec_id", "score"])
 
