@@ -124,17 +124,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_block: in
         # By place, not by value, so that equal rows spread over all blocks. Blocks have one
         # type throughout, since cogrouped sides are dealt out by hashes of their keys.
         place = F.monotonically_increasing_id() + F.xxhash64(F.spark_partition_id())
-        return table.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), "vector", F.pmod(place, F.lit(blocks)).cast("int").alias("block"))
+        return table.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), F.col("vector").alias("numbers"), F.pmod(place, F.lit(blocks)).cast("int").alias("block"))
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = dealt(queries, down).checkpoint().select("row", "vec_id", "vector", F.col("block").alias("down"), every(across).alias("across"))
-    given = dealt(vectors, across).select("vec_id", "vector", every(down).alias("down"), F.col("block").alias("across"))
+    asked = dealt(queries, down).checkpoint().select("row", "vec_id", "numbers", F.col("block").alias("down"), every(across).alias("across"))
+    given = dealt(vectors, across).select("vec_id", "numbers", every(down).alias("down"), F.col("block").alias("across"))
 
     def cell(one: pa.Table, other: pa.Table) -> pa.Table:
         rows = []
         if len(one) and len(other):
             ids = one.column("vec_id").to_numpy()
-            found = _nearest_in_cell(ids, _matrix(one.column("vector"), width), other.column("vec_id").to_numpy(), _matrix(other.column("vector"), width), k)
+            found = _nearest_in_cell(ids, _matrix(one.column("numbers"), width), other.column("vec_id").to_numpy(), _matrix(other.column("numbers"), width), k)
             rows = [(row, query, i, d) for row, query, near in zip(one.column("row").to_pylist(), ids.tolist(), found, strict=True) for d, i in near]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], ["row", "query_id", "vec_id", "score"])

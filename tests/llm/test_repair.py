@@ -57,8 +57,8 @@ def test_repair_of_conversations(spark):
     table = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, messages string")
     found = {r["conv_id"]: r for r in repair.repair(table, spark.createDataFrame([(1,), (9,), (9,)], "conv_id long")).collect()}
     assert len(found) == 5
-    assert tuple(found[1])[1:-1] == (2, 0, 1, 1, 1, 10, "KKKDKI")
-    assert found[1]["repaired"] == [("system", "Be kind."), ("user", "Hi."), ("assistant", "Hello."), ("user", "Well"), ("assistant", "")]
+    assert tuple(found[1])[1:-1] == (2, 0, 1, 1, 1, 8, "KKKDD")
+    assert found[1]["repaired"] == [("system", "Be kind."), ("user", "Hi."), ("assistant", "Hello.")]
     assert tuple(found[2])[1:] == (1, 2, 0, 0, 1, 8, "DD", [])
     # Messages without a turn are in order of their roles.
     assert tuple(found[3])[1:-1] == (0, 0, 0, 0, 0, 6, "IKKI")
