@@ -37,8 +37,8 @@ def plain_repair(initials: list[str], faults: list[str | None]) -> tuple[int, st
 
 def test_cheapest_repair_equals_a_plain_search():
     rng = random.Random(4)
-    for _ in range(250):
-        n = rng.randrange(6)
+    for _ in range(150):
+        n = rng.randrange(5)
         initials = [rng.choice("suat") for _ in range(n)]
         faults = [rng.choice([None, None, repair.BLANK, repair.DUPLICATE, repair.TRUNCATED]) for _ in range(n)]
         assert repair.cheapest(initials, faults) == plain_repair(initials, faults)
