@@ -19,12 +19,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import counts, demand
 from shelfwise.operators import daily as daily_ops
 from shelfwise.operators import quality
 from shelfwise.operators import reports
 from shelfwise.operators import stockouts
 from shelfwise.operators import weekly as weekly_ops
-from shelfwise.plans import warehouse
+from shelfwise.plans import history, warehouse
 from shelfwise.sources import catalog, landing
 from shelfwise.sources.files import count_rows, overwrite_parquet, read_csv_declared, stage_dated_csv
 from shelfwise.sources.storage import run_folder
@@ -36,6 +37,7 @@ from shelfwise.sources.tables import (
     PRODUCT,
     SALES,
     SHORT_NAMES,
+    SNAPSHOTS,
     SOURCE_TABLES,
     STORE,
     read_table,
@@ -464,3 +466,41 @@ def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive out-of-stock counts per product and store."""
     return stockouts.stockout_streaks(read_table(spark, data_dir, INVENTORY))
+
+
+def sales_with_last_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales without a stock count that day, with the latest earlier count and its age."""
+    out = counts.sales_with_last_count(_daily_sums(spark, data_dir).drop("sales_cost"), read_table(spark, data_dir, INVENTORY))
+    return daily_ops.money_to_double(out, ("sales_amt",))
+
+
+def unexplained_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock changes between successive counts, and what sales and waste don't explain of them."""
+    return counts.unexplained_stock_changes(read_table(spark, data_dir, INVENTORY), read_table(spark, data_dir, SALES))
+
+
+def product_sales_classes(spark: SparkSession, data_dir: str, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Class A, B or C of each product by its share of sales."""
+    return demand.product_sales_classes(read_table(spark, data_dir, SALES), a_share, b_share)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
+    """Expected weekly demand per product and store."""
+    return demand.demand_forecast(read_table(spark, data_dir, SALES), read_table(spark, data_dir, CALENDAR), alpha)
+
+
+def sales_quantiles(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Quantiles of line amounts per year, from one stored summary per week."""
+    calendar = read_table(spark, data_dir, CALENDAR)
+    path = posixpath.join(out_root or run_folder(spark, "quantiles"), "weekly_amounts")
+    overwrite_parquet(demand.weekly_amount_summaries(read_table(spark, data_dir, SALES), calendar), path)
+    return demand.span_quantiles(spark.read.parquet(path), calendar.select("yr_wk_num", "yr_num"))
+
+
+def dimension_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every version of each product: the history of all lists but the last, then the last one too."""
+    lists = read_table(spark, data_dir, SNAPSHOTS)
+    root = out_root or run_folder(spark, "product-history")
+    history.bring_in(spark, lists.where(F.col(history.LIST) < lists.select(F.max(history.LIST)).scalar()), root)
+    history.bring_in(spark, lists, root)
+    return history.read_history(spark, root)

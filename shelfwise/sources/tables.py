@@ -7,6 +7,9 @@ The daily feed has six tables, stored as one Parquet table each under a data fol
 - ``biz_calendar``: one row per business day with its weekday, week and month.
 - ``product_master`` and ``store_master``: the dimensions.
 - ``landing_files``: the object listing of the landing area the daily files arrive in.
+
+Two more come from other systems: ``receipt_lines``, the till feed with receipt numbers, and
+``product_snapshots``, the whole product list as it arrives each week.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ CALENDAR = "biz_calendar"
 PRODUCT = "product_master"
 STORE = "store_master"
 LANDING = "landing_files"
+RECEIPTS = "receipt_lines"
+SNAPSHOTS = "product_snapshots"
 
 SOURCE_TABLES = (SALES, INVENTORY, CALENDAR, PRODUCT, STORE)
 ALL_TABLES = SOURCE_TABLES + (LANDING,)

@@ -12,6 +12,7 @@ import pandas as pd
 
 SOURCE_TABLES = (
     "pos_sales", "inventory_snapshot", "biz_calendar", "product_master", "store_master", "landing_files",
+    "receipt_lines", "product_snapshots",
 )
 
 
