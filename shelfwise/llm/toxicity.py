@@ -98,10 +98,10 @@ class ToxicityGrammar:
             start = last - length + 1
             if start < done or start and text[start - 1].isalpha():
                 continue
-            begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1
+            begin = max(done, *(text.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
             end = CLAUSE_ENDS.search(text, start)
             done = end.end() if end else len(text)
-            total += self.clause(WORD.findall(text, max(begin, 0), done))
+            total += self.clause(WORD.findall(text, begin, done))
         return 1 / (1 + math.exp(-min(50.0, NO_EVIDENCE + total)))
 
 
