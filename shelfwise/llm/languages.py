@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
-BATCH_BYTES = 4_000_000
+#: Texts counted together; a matrix of their n-gram counts takes up to 32 MB.
+BATCH_BYTES, BATCH_TEXTS = 2_000_000, 500
 LETTER = re.compile(r"[^\W\d_]")
 
 #: What a byte counts as: ASCII letters and all bytes of longer characters are themselves,
@@ -47,7 +48,7 @@ def _in_batches(texts: list[str]) -> Iterator[list[str]]:
     """Texts in runs of bounded size; a longer text is a run of its own."""
     run, size = [], 0
     for text in texts:
-        if run and (size + len(text) > BATCH_BYTES or len(run) == 500):
+        if run and (size + len(text) > BATCH_BYTES or len(run) == BATCH_TEXTS):
             yield run
             run, size = [], 0
         run.append(text)
@@ -66,8 +67,11 @@ class LanguageModel:
     least: float = 0.06
 
     def vectors(self, texts: list[str]) -> np.ndarray:
-        weighted = np.log1p(counts(texts)) * self.idf
-        return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
+        weighted = counts(texts)
+        np.log1p(weighted, out=weighted)
+        weighted *= self.idf
+        weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
+        return weighted
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, cosine and rejection of each text; NULL or no letter: unknown, 0, rejected."""
@@ -112,15 +116,20 @@ def fit(labelled: DataFrame, per_language: int = 1500, centres: int = 4) -> Lang
     sample = sorted(((r["lang"], str(r["doc_id"]), r["text"]) for r in found if LETTER.search(r["text"])))
     if not sample:
         return fit(labelled.limit(0))
-    raw = np.concatenate([counts(run) for run in _in_batches([t for _, _, t in sample])])
-    idf = np.log((1 + len(raw)) / (1 + (raw > 0).sum(axis=0))).astype(np.float32) + 0.1
-    model = LanguageModel([], idf, raw)
-    vectors = np.log1p(raw) * idf
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    centroids = []
-    labels = np.array([lang for lang, _, _ in sample])
-    for lang in sorted(set(labels)):
-        centre = _cluster(vectors[labels == lang], centres)
+    texts_of = lambda lang: [t for of, _, t in sample if of == lang]
+    # One language at a time, and texts are counted twice, so that no matrix holds them all.
+    found_in = np.zeros(DIMENSIONS, np.int64)
+    for run in _in_batches([t for _, _, t in sample]):
+        found_in += np.count_nonzero(counts(run), axis=0)
+    idf = np.log((1 + len(sample)) / (1 + found_in)).astype(np.float32) + np.float32(0.1)
+    model, centroids = LanguageModel([], idf, idf), []
+    for lang in sorted({of for of, _, _ in sample}):
+        texts = texts_of(lang)
+        vectors, at = np.empty((len(texts), DIMENSIONS), np.float32), 0
+        for run in _in_batches(texts):
+            vectors[at : at + len(run)] = model.vectors(run)
+            at += len(run)
+        centre = _cluster(vectors, centres)
         model.languages += [str(lang)] * len(centre)
         centroids.append(centre)
     model.centroids = np.concatenate(centroids).astype(np.float32)
