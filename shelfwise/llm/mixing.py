@@ -1,11 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document gets an expected number of copies, its *rate*. The rates stay as close to
-1 as they can in relative entropy while every source's words meet its target and its
-documents keep their mean length. The optimum has the form ``exp(a + b * size)`` with one
-``(a, b)`` per source, found by Newton steps on the convex dual; every step is a sum over
-the corpus. Rates are then rounded into whole copies, without random draws, so that a
-rerun takes the same copies.
+1 as they can in relative entropy while every source's words meet its target and no rate
+exceeds a cap. The optimum has the form ``min(cap, exp(tilt * size))`` with one tilt per
+source, found by Newton steps on the convex dual; every step is a sum over the corpus. A
+source that must shrink keeps its short documents rather than its long ones, one that must
+grow repeats the long ones first. Rates are then rounded into whole copies, without random
+draws, so that a rerun takes the same copies.
 
 Everything runs as DataFrame operations. Sums run over a table of (source, size) classes
 instead of documents, which a map-side count makes small, and documents of one class are
@@ -60,41 +61,46 @@ def source_targets(totals: DataFrame, max_copies: int = 3) -> DataFrame:
     )
 
 
-def balance(classes: DataFrame, max_copies: int = 3, tolerance: float = 1e-6, max_steps: int = 40) -> DataFrame:
-    """Solve the dual for every source; returns ``source, a, b``.
+def balance(classes: DataFrame, max_copies: int = 3, tolerance: float = 1e-6, max_steps: int = 100) -> DataFrame:
+    """Solve the dual for every source; returns ``dual_source, tilt``.
 
-    ``classes`` has ``source, size, n, source_size, source_docs, target``. Each step sums
-    the current rates and their products with the size over all classes, and solves one
-    2-by-2 system per source. Sizes enter relative to the source's mean, which keeps the
-    system well scaled; where all documents are equally long, only ``a`` moves.
+    ``classes`` has ``source, size, n, source_size, source_docs, target``. The tilt belongs to
+    sizes relative to the source's mean (``relative_size``). Each step sums the words that the
+    current tilts give over all classes, and moves each tilt by a Newton step on the logarithm
+    of that sum. The root lies between no tilt and one at which even the shortest documents
+    reach the source's share or the cap; a step that leaves this range halves it instead.
+    Sources without words or target have no tilt. Raises if ``max_steps`` aren't enough.
     """
-    x = F.col("size") * F.col("source_docs") / F.col("source_size")
-    share = F.col("target") / F.col("source_size")
-    live = classes.where("target > 0 and size > 0").withColumn("x", x).withColumn("share", share)
-    dual = live.select("source").distinct().select("source", F.lit(0.0).alias("a"), F.lit(0.0).alias("b"))
+    share = F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))
+    live = classes.where("target > 0 and size > 0").withColumn("x", relative_size()).withColumn("share", share)
+    end = F.log(F.when(F.col("share") >= 1, F.lit(float(max_copies))).otherwise(F.col("share"))) / F.col("shortest")
+    dual = live.groupBy("source").agg(F.min("x").alias("shortest"), F.max("share").alias("share")).select(
+        "source", F.when(F.col("share") >= max_copies * (1 - 1e-12), end).otherwise(F.lit(0.0)).alias("tilt"),
+        F.least(end, F.lit(0.0)).alias("low"), F.greatest(end, F.lit(0.0)).alias("high"),
+    )
     for _ in range(max_steps):
         held = dual.withColumnRenamed("source", "dual_source")
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * F.col("x"))
-        sums = live.join(held, F.col("source").eqNullSafe(F.col("dual_source"))).groupBy("source", "a", "b").agg(
-            F.sum(rate).alias("h0"), F.sum(rate * F.col("x")).alias("h1"), F.sum(rate * F.col("x") * F.col("x")).alias("h2"),
-            F.sum(F.col("n") * F.col("share")).alias("t0"), F.sum(F.col("n") * F.col("x") * F.col("share")).alias("t1"),
+        tilted = F.exp(F.col("tilt") * F.col("x"))
+        words = F.col("n") * F.col("x") * F.least(tilted, F.lit(float(max_copies)))
+        sums = live.join(held, F.col("source").eqNullSafe(F.col("dual_source"))).groupBy("source", "tilt", "low", "high").agg(
+            F.sum(words).alias("given"), F.sum(F.when(tilted < max_copies, words * F.col("x"))).alias("slope"), F.sum(F.col("n") * F.col("x") * F.col("share")).alias("wanted"),
         )
-        g0, g1 = F.col("t0") - F.col("h0"), F.col("t1") - F.col("h1")
-        det = F.col("h0") * F.col("h2") - F.col("h1") * F.col("h1")
-        varied = det > F.col("h0") * F.col("h2") * 1e-9
-        step_a = F.when(varied, F.try_divide(F.col("h2") * g0 - F.col("h1") * g1, det)).otherwise(g0 / F.col("h0"))
-        step_b = F.when(varied, F.try_divide(F.col("h0") * g1 - F.col("h1") * g0, det)).otherwise(F.lit(0.0))
-        dual = sums.select(
-            "source", (F.col("a") + step_a).alias("a"), (F.col("b") + step_b).alias("b"),
-            F.abs(g1 / F.col("t1")).alias("gap"),
-        ).checkpoint()
+        miss = F.log(F.col("given") / F.col("wanted"))
+        low, high = F.when(miss < 0, F.col("tilt")).otherwise(F.col("low")), F.when(miss < 0, F.col("high")).otherwise(F.col("tilt"))
+        newton = F.col("tilt") - F.try_divide(miss * F.col("given"), F.col("slope"))
+        moved = sums.select("source", "tilt", F.abs(miss).alias("gap"), newton.alias("newton"), low.alias("low"), high.alias("high"))
+        halved = (F.col("low") + F.col("high")) / 2
+        dual = moved.select("source", F.when(F.col("gap") < tolerance, F.col("tilt")).when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton")).otherwise(halved).alias("tilt"), "low", "high", "gap").checkpoint()
         gap = dual.agg(F.max("gap")).first()[0]
         dual = dual.drop("gap")
         if gap is None or gap < tolerance:
-            break
-    return dual.select(
-        F.col("source").alias("dual_source"), "a", F.col("b").alias("b"),
-    )
+            return dual.select(F.col("source").alias("dual_source"), "tilt")
+    raise ArithmeticError(f"The mix misses a target by a factor of exp({gap}) after {max_steps} steps.")
+
+
+def relative_size() -> Column:
+    """A document's size relative to the mean of its source."""
+    return F.col("size") * F.col("source_docs") / F.col("source_size")
 
 
 def _whole_copies(classes: DataFrame, max_copies: int) -> DataFrame:
@@ -138,7 +144,7 @@ def add_copies(docs: DataFrame, size: Column, max_copies: int = 3, column: str =
     own = [c for c in docs.columns if c != column]
     keyed = docs.select(
         F.struct(*own).alias("row"), F.col("source").alias("source"), size.alias("size"),
-        F.xxhash64("doc_id").alias("draw"),
+        F.xxhash64("doc_id").alias("draw"), F.xxhash64(*[c for c, kind in docs.dtypes if "map<" not in kind]).alias("content"),
     ).withColumn("slot", F.pmod("draw", F.lit(SLOTS)))
     slots = keyed.groupBy("source", "size", "slot").agg(F.count("*").alias("in_slot")).checkpoint()
     classes = slots.groupBy("source", "size").agg(F.sum("in_slot").alias("n"))
@@ -151,9 +157,7 @@ def add_copies(docs: DataFrame, size: Column, max_copies: int = 3, column: str =
     dual = balance(classes, max_copies)
     rated = classes.join(dual, F.col("source").eqNullSafe(F.col("dual_source")), "left").withColumn(
         "rate",
-        F.when(F.col("size") > 0, F.least(F.lit(float(max_copies)), F.exp(
-            F.col("a") + F.col("b") * F.col("size") * F.col("source_docs") / F.col("source_size"),
-        ))).otherwise(F.lit(0.0)),
+        F.when(F.col("size") > 0, F.least(F.lit(float(max_copies)), F.exp(F.col("tilt") * relative_size()))).otherwise(F.lit(0.0)),
     ).withColumn("rate", F.coalesce("rate", F.lit(0.0)))
     whole = _whole_copies(rated, max_copies).select(
         F.col("source").alias("class_source"), F.col("size").alias("class_size"), "n", "copies", "source_size", "target",
@@ -166,7 +170,7 @@ def add_copies(docs: DataFrame, size: Column, max_copies: int = 3, column: str =
         F.floor(F.col("copies") / F.col("n")).alias("each"),
         (F.col("copies") % F.col("n") - F.col("earlier")).alias("extra"), "source_size", "target",
     )
-    place = F.row_number().over(Window.partitionBy("plan_source", "plan_size", "plan_slot").orderBy("draw"))
+    place = F.row_number().over(Window.partitionBy("plan_source", "plan_size", "plan_slot").orderBy("draw", "content"))
     return keyed.join(
         spread,
         F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("size") == F.col("plan_size")) & (F.col("slot") == F.col("plan_slot")),
