@@ -41,7 +41,8 @@ ROWS = 2
 PASSAGE_WORDS = 30
 #: A power of 2.
 REACH = 16
-_REMOVE = "paragraphs to remove"
+#: Names of helper columns beside a caller's own.
+_REMOVE, _OF = "paragraphs to remove", "document to remove them from"
 
 
 def bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -114,14 +115,18 @@ def _occurrences(docs: DataFrame, spans: Callable[[_Lines], tuple[np.ndarray, np
 
 
 def _banded(docs: DataFrame) -> DataFrame:
-    """``band, hash``: the band values of every paragraph, once for each task that has it."""
-    count = bands()
+    """``band, hash, doc_id``: the band values of every paragraph, once for each task that has it.
+
+    ``doc_id`` is a document that holds the paragraph. Shingles are hashes already, so an odd
+    factor is enough to put them into another order.
+    """
+    count, key = bands(), docs.select("doc_id").schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, count * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
         done: set[int] = set()
         for batch in batches:
-            for text in batch.column(0):
+            for row, text in enumerate(batch.column(1)):
                 lines = _Lines(text.as_py())
                 new = np.array([h not in done for h in lines.hash.tolist()], bool)
                 if not new.any():
@@ -129,11 +134,13 @@ def _banded(docs: DataFrame) -> DataFrame:
                 done = set() if len(done) > 1_000_000 else done
                 done.update(lines.hash.tolist())
                 shingles, begin = lines.shingles()
-                least = [np.minimum.reduceat(mix(shingles * f), begin)[new] for f in factors]
+                least = [np.minimum.reduceat(shingles * f, begin)[new] for f in factors]
                 found = [mix(sum(least[k * ROWS + r] * np.uint64(2 * r + 3) for r in range(ROWS)) + np.uint64(k)).view(np.int64) for k in range(count)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.tile(lines.hash[new], count))], ["band", "hash"])
+                hashes = np.tile(lines.hash[new], count)
+                owner = batch.column(0).take(pa.array(np.full(len(hashes), row)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(hashes), owner], ["band", "hash", "doc_id"])
 
-    return docs.where("doc_id is not null and text is not null").select("text").mapInArrow(run, "band long, hash long")
+    return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(run, f"band long, hash long, doc_id {key}")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,30 +174,31 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shared_bands(banded: DataFrame) -> DataFrame:
-    """``band, hash, least, most, members`` of the bands that several classes have.
+    """``band, hash, doc_id, least, most, members`` of the bands that several classes have.
 
     ``most`` is the member whose bands are shared most, which in a group of edited copies is
     the text they come from, or close to it; ``least`` is the member that shares least.
     """
-    crowds = banded.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("members")).where("members > 1")
-    shared = banded.join(crowds, F.col("band") == F.col("of")).drop("of")
+    # Dealt out by band once, for finding the few shared bands and for reading their members.
+    dealt = banded.repartition("band")
+    several = dealt.groupBy(F.col("band").alias("of")).agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    members = dealt.join(several, F.col("band") == F.col("of"), "left_semi").groupBy("band", "hash").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    crowds = members.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("members"))
+    shared = members.join(crowds, F.col("band") == F.col("of")).drop("of")
     reach = shared.groupBy(F.col("hash").alias("who")).agg(F.sum("members").alias("reach"))
     ranked = shared.join(reach, F.col("hash") == F.col("who")).select("band", F.struct("reach", "hash").alias("rank"))
     ends = ranked.groupBy(F.col("band").alias("of")).agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-    return shared.join(ends, F.col("band") == F.col("of")).select("band", "hash", F.col("low.hash").alias("least"), F.col("high.hash").alias("most"), "members")
+    return shared.join(ends, F.col("band") == F.col("of")).select("band", "hash", "doc_id", F.col("low.hash").alias("least"), F.col("high.hash").alias("most"), "members")
 
 
-def _near_links(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+def _near_links(docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between classes of paragraphs that are similar but not equal."""
-    shared = _shared_bands(_banded(docs).distinct().checkpoint()).checkpoint()
+    shared = _shared_bands(_banded(docs)).checkpoint()
     partners = shared.select(F.col("hash").alias("one"), F.explode(F.array("least", "most")).alias("other"))
     pairs = partners.where("one <> other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
-    wanted = shared.select(F.col("hash").alias("wanted")).distinct()
-    places = occurrences.join(wanted, F.col("hash") == F.col("wanted")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-    sets = _shingle_sets(docs, places).checkpoint()
+    sets = _shingle_sets(docs, shared.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))).checkpoint()
     links = _similar(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
-    rest = _similar(_rest_pairs(_unsettled(shared, links), sets), sets)
-    return links.unionByName(rest.where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    return links.unionByName(_rest_links(_unsettled(shared, links), sets))
 
 
 def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -205,32 +213,41 @@ def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(split, F.col("band") == F.col("of"), "left_semi").select("hash", "label").distinct().checkpoint()
 
 
-def _rest_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every pair ``a, b`` of ``rest`` with different labels that can be similar.
+def _with_uses(shingles: DataFrame) -> DataFrame:
+    """Shingles that several sets have, with their ``uses``, the ``smallest`` such set, and each set's number ``m`` of them."""
+    counts = shingles.groupBy(F.col("shingle").alias("counted")).agg(F.count("*").alias("uses"), F.min("n").alias("smallest"))
+    used = shingles.join(counts.where("uses > 1"), F.col("shingle") == F.col("counted")).drop("counted")
+    return used.withColumn("m", F.count("*").over(Window.partitionBy("hash")))
+
+
+def _rest_links(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every similar pair ``a, b`` of ``rest`` with different labels.
+
+    Similar sets of ``n`` and ``n'`` shingles share ``SIMILARITY / (1 + SIMILARITY) * (n + n')``
+    or more. So one that has only ``m`` in common with any others can't be similar to sets
+    above a certain size, and most edited copies have no possible partner at all. Of those
+    left, each looks for partners under the ``m - ceil(SIMILARITY * n) + 1`` rarest of its
+    shingles, one of which every similar set has too.
 
-    Similar sets share ``SIMILARITY * n`` shingles or more of each one's ``n``. So of the ``m``
-    shingles that a set has in common with any other, one of the ``m - ceil(SIMILARITY * n) + 1``
-    rarest is shared. An edited copy has few such ``m``, and most of them meet nobody. Labels meet before their members
-    do, so that members of one component are never paired with each other.
+    Sets that meet there are compared within the join, so that only similar pairs leave it.
+    In a crowd of copies that are all edited in the same few places, the number of these
+    comparisons still grows with the square of its size.
     """
+    share = SIMILARITY / (1 + SIMILARITY)
+    least = F.ceil(F.col("n") * SIMILARITY - 1e-9)
     shingles = sets.join(rest.withColumnRenamed("hash", "of"), F.col("hash") == F.col("of")).select("hash", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy(F.col("shingle").alias("counted")).agg(F.count("*").alias("uses"))
-    whole = Window.partitionBy("hash")
-    used = shingles.join(counts.where("uses > 1"), F.col("shingle") == F.col("counted"))
-    ranked = used.withColumn("place", F.row_number().over(whole.orderBy("uses", "shingle"))).withColumn("m", F.count("*").over(whole))
-    rare = ranked.where(F.col("place") <= F.col("m") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1).select("shingle", "label", "hash", "n", "m", "place").checkpoint()
-
-    def side(name: str) -> DataFrame:
-        return rare.select(*[F.col(c).alias(f"{name}_{c}") for c in rare.columns])
-
-    met = rare.select("shingle", F.col("label").alias("low")).distinct()
-    met = met.join(met.select(F.col("shingle").alias("same"), F.col("low").alias("high")), (F.col("shingle") == F.col("same")) & (F.col("low") < F.col("high"))).drop("same")
-    pairs = met.join(side("x"), (F.col("shingle") == F.col("x_shingle")) & (F.col("low") == F.col("x_label")))
-    # What two sets can share, given the places of a shared shingle in both.
+    possible = _with_uses(shingles).where(F.col("smallest") <= F.col("m") / share - F.col("n") + 1e-6)
+    partnered = possible.groupBy(F.col("hash").alias("of"), "n").agg(F.count("*").alias("held")).where(F.col("held") >= least).select("of")
+    left = _with_uses(shingles.join(partnered, F.col("hash") == F.col("of"), "left_semi").checkpoint())
+    ranked = left.withColumn("place", F.row_number().over(Window.partitionBy("hash").orderBy("uses", "shingle")))
+    rare = ranked.where(F.col("place") <= F.col("m") - least + 1).select("shingle", "label", "hash", "n", "m", "place")
+    rare = rare.join(sets.select(F.col("hash").alias("of"), "shingles"), F.col("hash") == F.col("of")).drop("of").checkpoint()
+    x, y = (rare.select(*[F.col(c).alias(f"{name}_{c}") for c in rare.columns]) for name in "xy")
+    # What two sets can share, given the places of a shared shingle in both; then what they do.
     most = F.least("x_place", "y_place") + F.least(F.col("x_m") - F.col("x_place"), F.col("y_m") - F.col("y_place"))
-    near = most >= SIMILARITY / (1 + SIMILARITY) * (F.col("x_n") + F.col("y_n")) - 1e-6
-    pairs = pairs.join(side("y"), (F.col("shingle") == F.col("y_shingle")) & (F.col("high") == F.col("y_label")) & near)
-    return pairs.select(F.least("x_hash", "y_hash").alias("a"), F.greatest("x_hash", "y_hash").alias("b")).distinct()
+    needed = share * (F.col("x_n") + F.col("y_n")) - 1e-6
+    near = (F.col("x_label") < F.col("y_label")) & (most >= needed) & (F.size(F.array_intersect("x_shingles", "y_shingles")) >= needed)
+    return x.join(y, (F.col("x_shingle") == F.col("y_shingle")) & near).select(F.col("x_hash").alias("a"), F.col("y_hash").alias("b")).distinct()
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
@@ -242,11 +259,15 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     count as one document; NULL texts and rows without an id have no paragraphs.
     """
     shared_root(docs.sparkSession)
-    occurrences = _occurrences(docs)
-    groups = components(_near_links(docs, occurrences)).checkpoint()
-    clustered = occurrences.distinct().join(groups, F.col("hash") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "hash"))
-    repeated = clustered.groupBy(F.col("cluster").alias("of")).agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first")).where("places > 1")
-    return clustered.join(repeated, F.col("cluster") == F.col("of")).select(
+    groups = components(_near_links(docs)).checkpoint()
+    # Dealt out by hash once, for summing up the places of each class and for reading them.
+    places = _occurrences(docs).repartition("hash").distinct()
+    first = F.struct("doc_id", "start")
+    classes = places.groupBy(F.col("hash").alias("class")).agg(F.count("*").alias("places"), F.min(first).alias("first"))
+    clustered = classes.join(groups, F.col("class") == F.col("node"), "left").where("places > 1 or node is not null").withColumn("cluster", F.coalesce("component", "class")).checkpoint()
+    firsts = clustered.groupBy(F.col("cluster").alias("of")).agg(F.min("first").alias("first"))
+    repeated = clustered.select("class", "cluster").join(firsts, F.col("cluster") == F.col("of")).select("class", "first")
+    return places.join(repeated, F.col("hash") == F.col("class")).select(
         "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") != F.col("first")).alias("removed"),
     )
@@ -258,12 +279,18 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     Those paragraphs don't count, or the only copy left could be in one of them. A passage
     that overlaps its own first copy, as in a text that repeats one word, stays.
     """
-    places = _occurrences(docs, _Lines.passages)
+    places = _occurrences(docs, _Lines.passages).repartition("hash")
     several = places.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places")).where("places > 1")
     met = places.join(several, F.col("hash") == F.col("of"), "left_semi").distinct()
-    cut = gone.select(F.col("doc_id").alias("gone_id"), F.col("start").alias("gone_start"), (F.col("start") + F.col("n_bytes")).alias("gone_end"))
-    inside = (F.col("doc_id") == F.col("gone_id")) & (F.col("start") < F.col("gone_end")) & (F.col("gone_start") < F.col("start") + F.col("n_bytes"))
-    left = met.join(cut, inside, "left_anti").checkpoint()
+    # Both kinds of spans in order of their start: a passage is cut by the nearest removed paragraph on either side.
+    cut = gone.select("doc_id", "start", "n_bytes", F.lit(True).alias("cut"))
+    by_doc, end = Window.partitionBy("doc_id"), F.col("start") + F.col("n_bytes")
+    swept = met.unionByName(cut, allowMissingColumns=True).withColumns({
+        "cut_before": F.max(F.when(F.col("cut"), end)).over(by_doc.orderBy("start").rangeBetween(Window.unboundedPreceding, 0)),
+        "cut_after": F.min(F.when(F.col("cut"), F.col("start"))).over(by_doc.orderBy(F.col("start").desc()).rangeBetween(Window.unboundedPreceding, 0)),
+    })
+    outside = (F.coalesce("cut_before", F.lit(0)) <= F.col("start")) & (F.col("cut_after").isNull() | (F.col("cut_after") >= end))
+    left = swept.where(F.col("cut").isNull() & outside).select("doc_id", "start", "n_bytes", "hash").checkpoint()
     repeated = left.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "n_bytes")).alias("first")).where("places > 1")
     return left.join(repeated, F.col("hash") == F.col("of")).select(
         "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
@@ -287,7 +314,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A removed paragraph takes one line break with it, and a passage inside a line the space
     after it. A text may become empty.
     """
-    gone = repeats(docs).where("removed").groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set(F.struct("start", "hash")).alias(_REMOVE))
+    gone = repeats(docs).where("removed").groupBy(F.col("doc_id").alias(_OF)).agg(F.collect_set(F.struct("start", "hash")).alias(_REMOVE))
     text = docs.columns.index("text")
 
     def cut(text: str, gone: list[dict]) -> str:
@@ -309,4 +336,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns[text] = pa.array(texts, batch.schema.field(text).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left").drop("gone_id").mapInArrow(run, docs.schema)
+    return docs.join(gone, F.col("doc_id") == F.col(_OF), "left").drop(_OF).mapInArrow(run, docs.schema)

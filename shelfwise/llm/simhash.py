@@ -28,7 +28,8 @@ from shelfwise.sources.storage import shared_root
 
 BITS = 64
 SEED = 42
-_ROW = "hash of the row"
+#: Names of helper columns beside a caller's own.
+_ROW, _KEPT_ID, _KEPT_ROW = "hash of the row", "id of a row that stays", "hash of a row that stays"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -120,8 +121,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     classes = counts.groupBy("fingerprint").agg(F.min(order).alias("first"))
     groups = components(links(prints, max_distance))
     rooted = classes.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("component", "fingerprint"))
-    stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.row").alias("kept_row"), "first.repeats").checkpoint()
-    same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & (row == F.col("kept_row"))
+    stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias(_KEPT_ID), F.col("first.row").alias(_KEPT_ROW), "first.repeats").checkpoint()
+    same = docs["doc_id"].eqNullSafe(F.col(_KEPT_ID)) & (row == F.col(_KEPT_ROW))
     once = docs.join(stay.where("repeats = 1"), same, "left_semi")
     twice = docs.join(stay.where("repeats > 1"), same, "left_semi").withColumn(_ROW, row).dropDuplicates([_ROW]).drop(_ROW)
     return once.unionByName(twice)
