@@ -16,6 +16,7 @@ Words repeat, so each Python worker keeps a bounded memory of words it has encod
 from __future__ import annotations
 
 import hashlib
+import heapq
 import itertools
 import json
 import re
@@ -30,7 +31,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Words that a worker remembers before it starts afresh; this bounds its memory.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 200_000
 #: Texts without code points from here on take a fast way through word splitting; they
 #: hold no combining marks, so they are in normal form.
 LATIN = 0x250
@@ -93,18 +94,32 @@ class WordBpe:
         self.read: dict[str, str] = {}
 
     def merge(self, parts: list[str]) -> list[str]:
-        """Exact merging: the adjacent pair of lowest rank first, leftmost among equals."""
-        rank, none = self.ranks.get, len(self.ranks)
-        order = [rank(pair, none) for pair in zip(parts, parts[1:], strict=False)]
-        while order and (best := min(order)) < none:
-            at = order.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del order[at]
-            if at:
-                order[at - 1] = rank((parts[at - 1], parts[at]), none)
-            if at < len(order):
-                order[at] = rank((parts[at], parts[at + 1]), none)
-        return parts
+        """Exact merging: the adjacent pair of lowest rank first, leftmost among equals.
+
+        Pairs wait in a heap, and symbols know their neighbours, so that a word of any length
+        takes little more than linear time. An entry counts only while its pair still stands.
+        """
+        ranks, end = self.ranks, len(parts)
+        heap = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:], strict=False)) if (rank := ranks.get(pair)) is not None]
+        if not heap:
+            return parts
+        heapq.heapify(heap)
+        parts, after, before = [*parts, ""], list(range(1, end + 2)), list(range(-1, end))
+        while heap:
+            rank, at = heapq.heappop(heap)
+            right = after[at]
+            if right >= end or not parts[at] or ranks.get((parts[at], parts[right])) != rank:
+                continue
+            parts[at] += parts[right]
+            parts[right] = ""
+            after[at] = following = after[right]
+            if following < end:
+                before[following] = at
+                if (rank := ranks.get((parts[at], parts[following]))) is not None:
+                    heapq.heappush(heap, (rank, at))
+            if (left := before[at]) >= 0 and (rank := ranks.get((parts[left], parts[at]))) is not None:
+                heapq.heappush(heap, (rank, left))
+        return [p for p in parts if p]
 
     def symbols(self, spelled: str) -> list[str]:
         """A spelled-out word as single letters; the word end belongs to the last one."""

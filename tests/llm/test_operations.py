@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -230,6 +231,10 @@ def test_bpe_equals_the_library(odd_docs, no_docs):
     for text, (ids, decoded) in zip(texts, found, strict=True):
         exact = library.encode(text, add_special_tokens=False).ids
         assert ids == " ".join(map(str, exact)) and decoded == library.decode(exact, skip_special_tokens=False)
+    long = words(1, 3) + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(40_000))
+    start = time.monotonic()
+    (ids, _), = bpe.WordBpe(open(path).read()).encode([long])
+    assert time.monotonic() - start < 10 and ids[0].as_py() == " ".join(map(str, library.encode(long, add_special_tokens=False).ids))
     for r in bpe.encode(odd_docs, path).collect():
         assert r["n_tokens"] == len(r["ids"])
     assert bpe.encode(no_docs, path, digests=True).isEmpty()
