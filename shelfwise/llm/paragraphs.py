@@ -179,10 +179,10 @@ def _shared_bands(banded: DataFrame) -> DataFrame:
     ``most`` is the member whose bands are shared most, which in a group of edited copies is
     the text they come from, or close to it; ``least`` is the member that shares least.
     """
-    # Dealt out by band once, for finding the few shared bands and for reading their members.
-    dealt = banded.repartition("band")
-    several = dealt.groupBy(F.col("band").alias("of")).agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
-    members = dealt.join(several, F.col("band") == F.col("of"), "left_semi").groupBy("band", "hash").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    # In one reading of the texts: a window, since a join of two uses would need two.
+    whole = Window.partitionBy("band")
+    several = F.min("hash").over(whole) < F.max("hash").over(whole)
+    members = banded.withColumn("several", several).where("several").groupBy("band", "hash").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     crowds = members.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("members"))
     shared = members.join(crowds, F.col("band") == F.col("of")).drop("of")
     reach = shared.groupBy(F.col("hash").alias("who")).agg(F.sum("members").alias("reach"))
@@ -260,8 +260,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """
     shared_root(docs.sparkSession)
     groups = components(_near_links(docs)).checkpoint()
-    # Dealt out by hash once, for summing up the places of each class and for reading them.
-    places = _occurrences(docs).repartition("hash").distinct()
+    places = _occurrences(docs).distinct()
     first = F.struct("doc_id", "start")
     classes = places.groupBy(F.col("hash").alias("class")).agg(F.count("*").alias("places"), F.min(first).alias("first"))
     clustered = classes.join(groups, F.col("class") == F.col("node"), "left").where("places > 1 or node is not null").withColumn("cluster", F.coalesce("component", "class")).checkpoint()
@@ -279,9 +278,9 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     Those paragraphs don't count, or the only copy left could be in one of them. A passage
     that overlaps its own first copy, as in a text that repeats one word, stays.
     """
-    places = _occurrences(docs, _Lines.passages).repartition("hash")
+    places = _occurrences(docs, _Lines.passages).distinct().checkpoint()
     several = places.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places")).where("places > 1")
-    met = places.join(several, F.col("hash") == F.col("of"), "left_semi").distinct()
+    met = places.join(several, F.col("hash") == F.col("of"), "left_semi")
     # Both kinds of spans in order of their start: a passage is cut by the nearest removed paragraph on either side.
     cut = gone.select("doc_id", "start", "n_bytes", F.lit(True).alias("cut"))
     by_doc, end = Window.partitionBy("doc_id"), F.col("start") + F.col("n_bytes")
