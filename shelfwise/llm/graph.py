@@ -16,7 +16,8 @@ def components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     node. Each step hangs every node's larger neighbours, then its smaller ones, on the
     smallest node it knows, until nothing moves; the number of steps grows with the
     logarithm of a component's width. No step gathers a node's neighbours, so a node may
-    have any number of them. Results of steps are checkpointed.
+    have any number of them. Results of steps are checkpointed. Raises if
+    ``max_steps`` aren't enough.
     """
     shared_root(edges.sparkSession)
     lo, hi = F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")
@@ -37,5 +38,7 @@ def components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
         if now == before or not now[0]:
             break
         before = now
+    else:
+        raise ArithmeticError(f"Components still change after {max_steps} steps.")
     named = held.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
     return named.unionByName(held.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
