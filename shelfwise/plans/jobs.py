@@ -27,7 +27,7 @@ from shelfwise.operators import stockouts
 from shelfwise.operators import weekly as weekly_ops
 from shelfwise.plans import history, warehouse
 from shelfwise.sources import catalog, landing
-from shelfwise.sources.files import count_rows, overwrite_parquet, read_csv_declared, stage_dated_csv
+from shelfwise.sources.files import FREE_TEXT_TABLES, count_rows, overwrite_parquet, read_csv_declared, stage_dated_csv
 from shelfwise.sources.storage import run_folder
 from shelfwise.sources.tables import (
     ALL_TABLES,
@@ -350,7 +350,7 @@ def stage_dated_snapshot(spark: SparkSession, data_dir: str, run_date: dt.date |
     frames = []
     for name, df in tables.items():
         short = SHORT_NAMES[name]
-        back = read_csv_declared(spark, paths[short], df.schema)
+        back = read_csv_declared(spark, paths[short], df.schema, multi_line=name in FREE_TEXT_TABLES)
         frames.append(count_rows(back, "table_name", short).select(
             "table_name", F.lit(posixpath.basename(paths[short])).alias("file_name"), "n_rows"))
     return quality.union_all(frames)

@@ -41,20 +41,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_infer(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_infer(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headered CSV, taking names from the header and types from the values.
 
     Inference costs two extra passes over the file and may narrow integers or read money
     as floating point; production loads should declare schemas (``read_csv_declared``). A
-    column whose numbers have leading zeros, such as article codes, stays text.
+    column whose numbers have leading zeros, such as article codes, stays text. With
+    ``multi_line``, quoted text may hold line breaks, but one task reads a whole file.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    inferred = reader.option("inferSchema", "true").csv(path).schema
+    options = {**CSV_READ_OPTIONS, "multiLine": str(multi_line).lower()}
+    inferred = spark.read.options(**options).option("inferSchema", "true").csv(path).schema
     numbers = [f.name for f in inferred if isinstance(f.dataType, T.NumericType)]
-    texts = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    texts = spark.read.options(**options).csv(path)
     coded = texts.agg(*[F.max(F.col(f"`{n}`").rlike("^[+-]?0[0-9]")).alias(n) for n in numbers]).first() if numbers else {}
     kinds = [T.StructField(f.name, T.StringType() if f.name in numbers and coded[f.name] else f.dataType) for f in inferred]
-    return spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(kinds)).csv(path)
+    return spark.read.options(**options).schema(T.StructType(kinds)).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -113,7 +114,8 @@ def copy_mid_snapshots(spark: SparkSession, source_dir: str, landing_dir: str, r
     for table in tables:
         source = posixpath.join(source_dir, f"{table}_mid.csv")
         target = posixpath.join(landing_dir, f"{table}_{run_date.isoformat()}.csv")
-        write_csv(spark.read.options(**CSV_READ_OPTIONS).csv(source), target)
+        multi_line = str(table in FREE_TEXT_TABLES).lower()
+        write_csv(spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(source), target)
         paths[table] = target
     return paths
 
@@ -164,4 +166,4 @@ def csv_schema_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Inferred name, position and type of every column of headered CSV files."""
     from shelfwise.operators.quality import schema_report
 
-    return schema_report(spark, {name: read_csv_infer(spark, path) for name, path in paths.items()})
+    return schema_report(spark, {name: read_csv_infer(spark, path, name in FREE_TEXT_TABLES) for name, path in paths.items()})

@@ -98,3 +98,16 @@ def test_mid_snapshots_land_under_dated_names(spark, scratch_dir):
     ]
     back = files.read_csv_declared(spark, paths["product"], SCHEMA)
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_line_breaks_in_text_survive_every_way_of_landing(spark, scratch_dir):
+    """The product name is made up to hold what splits a careless reader's lines."""
+    rows = [(1, 'Tea, "green"\nloose\r\n50 g', 2), (2, "plain", 3)]
+    product = spark.createDataFrame(rows, "prod_key int, prod_name string, pack int").coalesce(1)
+    files.write_csv(product, os.path.join(scratch_dir, "product_mid.csv"))
+    landed = files.copy_mid_snapshots(spark, scratch_dir, scratch_dir, dt.date(2025, 7, 2), tables=("product",))["product"]
+    inferred = files.read_csv_infer(spark, landed, multi_line=True)
+    assert inferred.dtypes == product.dtypes and sorted(map(tuple, inferred.collect())) == rows
+    report = files.csv_schema_report(spark, {"product": landed}).collect()
+    assert len(report) == 3
+    assert sorted(map(tuple, files.read_csv_declared(spark, landed, product.schema, multi_line=True).collect())) == rows
