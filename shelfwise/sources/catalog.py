@@ -8,6 +8,8 @@ re-created. Dropping a table or the database never deletes the files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,21 +31,31 @@ def _is_partitioned(spark: SparkSession, database: str, table: str) -> bool:
     return any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}"))
 
 
+def _same_folder(one: str, other: str) -> bool:
+    """Whether two locations name one folder; a local path may come with or without its scheme."""
+    plain = [re.sub("^file:/+", "/", x).rstrip("/") for x in (one, other)]
+    return plain[0] == plain[1]
+
+
 def register_table(spark: SparkSession, database: str, table: str, location: str) -> None:
     """Register or refresh ``database.table`` as an external Parquet table over ``location``.
 
     A table partitioned in its folders (``col=value/``) is registered with that
-    partition column, and its partitions are recovered from the folders, including
-    ones added since the last registration, so readers prune by partition. A
-    partitioned table that moves to a new folder is re-created, so no partition entry
+    partition column, and its partitions follow the folders, so readers prune by
+    partition. A refresh adds and drops partition entries in place, so readers always find
+    the table. Only one that moves to a new folder is re-created, so that no partition entry
     keeps pointing at the old files.
     """
     qualified = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(qualified).schema
         written = spark.read.parquet(location).schema
-        if current == written and not _is_partitioned(spark, database, table):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
+        partitioned = _is_partitioned(spark, database, table)
+        if current == written and (not partitioned or _same_folder(table_location(spark, database, table), location)):
+            if partitioned:
+                spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
+            else:
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(location)}")
             spark.sql(f"REFRESH TABLE {qualified}")
             return
         spark.sql(f"DROP TABLE {qualified}")

@@ -139,3 +139,17 @@ def test_week_partitioned_fact_is_refreshed_in_place(spark, odd, scratch_dir):
     got = catalog.catalog_scan(spark, db, "fact").select(*expected.columns)
     assert_same_rows(got, expected.columns, [tuple(r) for r in expected.collect()])
     catalog.drop_database(spark, db)
+
+
+def test_refreshing_a_partitioned_table_keeps_it(spark, scratch_dir):
+    """New partitions appear and the table is never dropped, so its properties stay."""
+    path, database = os.path.join(scratch_dir, "fact"), "refresh_db"
+    rows = spark.range(6).selectExpr("id", "id % 3 as week")
+    rows.where("week < 2").write.partitionBy("week").parquet(path)
+    catalog.register_tables(spark, database, {"fact": path}, os.path.join(scratch_dir, "db"))
+    spark.sql(f"ALTER TABLE {database}.fact SET TBLPROPERTIES ('owner_note' = 'kept')")
+    rows.where("week = 2").write.mode("append").partitionBy("week").parquet(path)
+    catalog.register_table(spark, database, "fact", path)
+    assert catalog.catalog_scan(spark, database, "fact").count() == 6
+    assert "kept" in spark.sql(f"SHOW TBLPROPERTIES {database}.fact ('owner_note')").first()[1]
+    catalog.drop_database(spark, database)
