@@ -31,7 +31,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: Words that a worker remembers before it starts afresh; this bounds its memory.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 #: Texts without code points from here on take a fast way through word splitting; they
 #: hold no combining marks, so they are in normal form.
 LATIN = 0x250
