@@ -18,9 +18,9 @@ Daily sums (``run_daily_sales_stream``)
 Weekly fact (``run_weekly_fact_stream``)
     The first micro-batch publishes the fact from the stock counts with no lines, so weeks
     whose counts have no sales exist from the start. Each micro-batch appends its lines
-    to a line store partitioned by week (and by batch, so a replay rewrites the same
-    folders), and rebuilds and replaces exactly the weeks its lines touch, reading only
-    those weeks' line partitions.
+    to a line store (``streaming.line_store``), which takes a replayed batch once, and
+    rebuilds and replaces exactly the weeks its lines touch, reading only those weeks'
+    line files. After each run, weeks that many batches have touched get few files again.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ from shelfwise.plans.incremental import (
     publish_fact_by_week,
     read_fact_by_week,
     rebuild_weeks,
-    week_filter,
 )
 from shelfwise.sources.files import replace_partitions
+from shelfwise.streaming.line_store import ENTRY, append_lines, compact_lines, read_lines
 
 BATCH = "batch"
 
@@ -56,7 +56,8 @@ def read_line_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     )
 
 
-def _run(stream_writer, checkpoint_dir: str) -> None:
+def run_to_end(stream_writer, checkpoint_dir: str) -> None:
+    """Process everything that is available, then stop; a later run goes on from the checkpoint."""
     query = (
         stream_writer.option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -74,7 +75,7 @@ def run_daily_sales_stream(lines: DataFrame, checkpoint_dir: str, changes_dir: s
         changed.write.mode("overwrite").parquet(posixpath.join(changes_dir, f"{BATCH}={batch_id}"))
 
     writer = daily_sales(lines).writeStream.outputMode("update").foreachBatch(write_batch)
-    _run(writer, checkpoint_dir)
+    run_to_end(writer, checkpoint_dir)
 
 
 SNAPSHOT = "covers"
@@ -170,24 +171,20 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
         if batch_id == 0:
             publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
         weeks_of_days = calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK)
-        # The batch is used twice (stored, then scanned for its weeks): keep it for the batch.
-        dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(BATCH, F.lit(batch_id)).persist()
+        # The batch is used several times (stored, then scanned for its weeks): keep it meanwhile.
+        dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(ENTRY, F.lit(f"batch-{batch_id}")).persist()
         try:
-            (
-                dated.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(WEEK, BATCH)
-                .parquet(lines_dir)
-            )
+            append_lines(dated, lines_dir)
             weeks = [r[WEEK] for r in dated.select(WEEK).distinct().collect()]
         finally:
             dated.unpersist()
         if not weeks:
             return
-        stored = spark.read.parquet(lines_dir).filter(week_filter(weeks)).select(*line_columns)
+        stored = read_lines(spark, lines_dir, weeks).select(*line_columns)
         replace_partitions(rebuild_weeks(stored, inventory, calendar, weeks), fact_path, WEEK)
 
-    _run(lines.writeStream.foreachBatch(refresh), checkpoint_dir)
+    run_to_end(lines.writeStream.foreachBatch(refresh), checkpoint_dir)
+    compact_lines(spark, lines_dir)
     if not _fact_exists(spark, fact_path):  # no line has arrived yet
         publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
 
