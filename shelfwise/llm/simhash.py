@@ -4,11 +4,12 @@ A fingerprint has 64 bits, each decided by a majority of the document's word shi
 Documents are linked when their fingerprints differ in few bits, and groups are the
 connected components of those links.
 
-To find the links, each whole fingerprint is listed with all values that differ from it in
-one bit. Two fingerprints within two bits of each other always have such a value in common.
-Tables of segments, as in multi-index hashing, are not used: any number of documents can
-share a segment, while no more than 65 fingerprints can meet in a whole value. Complete
-distances are verified on what meets.
+To find the links, fingerprints are looked up in one table for each of their two segments of
+32 bits (multi-index hashing). Fingerprints within two bits of each other differ by at most
+one bit in some segment, so a lookup of each segment's own value and its 32 one-bit changes
+finds them all; complete distances are then verified. Any number of fingerprints may share a
+segment. Those that meet in a crowded entry are looked up by the whole fingerprint instead,
+where no more than 65 can meet.
 Documents with equal fingerprints are taken as one, so groups of copies of any size cost
 one fingerprint.
 """
@@ -27,7 +28,10 @@ from shelfwise.llm.graph import components
 from shelfwise.sources.storage import shared_root
 
 BITS = 64
+SEGMENT = 32
 SEED = 42
+#: Entries of a segment table with more fingerprints than this are split by the other segment.
+CROWD = 32
 #: Names of helper columns beside a caller's own.
 _ROW, _KEPT_ID, _KEPT_ROW = "hash of the row", "id of a row that stays", "hash of a row that stays"
 
@@ -66,18 +70,43 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, fingerprint long")
 
 
-def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def _one_bit_changes(value: str, bits: int) -> F.Column:
+    """An array of the value itself and all that differ from it in one of its lowest ``bits``."""
+    changes = [0, *(int(np.uint64(1 << k).astype(np.int64)) for k in range(bits))]
+    return F.array(*[F.col(value).bitwiseXOR(F.lit(c).cast("long")) for c in changes])
+
+
+def links(prints: DataFrame, max_distance: int = 2, crowd: int = CROWD) -> DataFrame:
     """Pairs ``a, b`` of distinct fingerprints that connect all those within ``max_distance``.
 
-    Of the fingerprints that meet in one value, each is paired with the next larger
-    one; that keeps them connected without forming all pairs. ``max_distance`` is 0 or 2.
+    Pairs that meet in a segment's entry of up to ``crowd`` fingerprints are all there; of
+    larger crowds, enough pairs to keep them connected. ``max_distance`` is 0 or 2.
     """
     if max_distance not in (0, 2):
         raise ValueError("Fingerprints can be linked at 0 or at up to 2 differing bits.")
+    shared_root(prints.sparkSession)
     distinct = prints.select("fingerprint").distinct()
-    changes = [F.lit(0), *(F.lit(np.int64(np.uint64(1 << k).astype(np.int64)).item()) for k in range(BITS if max_distance else 0))]
-    ball = distinct.select("fingerprint", F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(c.cast("long")) for c in changes])).alias("entry"))
-    met = ball.select(F.col("fingerprint").alias("b"), F.lag("fingerprint").over(Window.partitionBy("entry").orderBy("fingerprint")).alias("a"))
+    low, high = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT) - 1)), F.shiftrightunsigned("fingerprint", SEGMENT)
+    table = distinct.select("fingerprint", F.posexplode(F.array(low, high)).alias("segment", "value"))
+    sizes = table.groupBy("segment", "value").agg(F.count("*").alias("members"))
+    small = table.join(sizes.where(F.col("members") <= crowd), ["segment", "value"]).select("segment", "value", F.col("fingerprint").alias("b"))
+    crowded = sizes.where(F.col("members") > crowd).select("segment", "value", F.lit(None).cast("long").alias("b"))
+    lookups = table.select(F.col("fingerprint").alias("a"), "segment", F.explode(_one_bit_changes("value", SEGMENT if max_distance else 0)).alias("value"))
+    entries = small.unionByName(crowded).withColumnsRenamed({"segment": "of", "value": "entry"})
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    found = (F.col("segment") == F.col("of")) & (F.col("value") == F.col("entry")) & (F.col("b").isNull() | near)
+    met = lookups.join(entries, found).select("a", "b").distinct().checkpoint()
+    return met.where("b is not null").unionByName(_links_in_crowds(met.where("b is null").select("a"), max_distance))
+
+
+def _links_in_crowds(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The same for fingerprints ``a`` of which many share a segment.
+
+    Each is listed with its one-bit changes. Two within two bits of each other have such
+    a value in common, where each is paired with the next larger one.
+    """
+    ball = prints.select("a", F.explode(_one_bit_changes("a", BITS if max_distance else 0)).alias("entry"))
+    met = ball.select(F.lag("a").over(Window.partitionBy("entry").orderBy("a")).alias("a"), F.col("a").alias("b"))
     return met.where(F.col("a").isNotNull() & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
 
 
