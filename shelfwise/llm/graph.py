@@ -16,7 +16,8 @@ def components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     node. Each step hangs every node's larger neighbours, then its smaller ones, on the
     smallest node it knows, until nothing moves; the number of steps grows with the
     logarithm of a component's width. No step gathers a node's neighbours, so a node may
-    have any number of them. Results of steps are checkpointed. Raises if
+    have any number of them, and no step broadcasts nodes, which the driver would have to hold.
+    Results of steps are checkpointed. Raises if
     ``max_steps`` aren't enough.
     """
     shared_root(edges.sparkSession)
@@ -26,9 +27,9 @@ def components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     for _ in range(max_steps):
         both = held.select(F.col("lo").alias("at"), F.col("hi").alias("to")).unionByName(held.select(F.col("hi").alias("at"), F.col("lo").alias("to")))
         least = both.groupBy("at").agg(F.least(F.min("to"), F.col("at")).alias("root")).withColumnRenamed("at", "of")
-        large = both.where("to > at").join(least, F.col("at") == F.col("of")).select(F.col("root").alias("lo"), F.col("to").alias("hi")).distinct()
+        large = both.where("to > at").join(least.hint("merge"), F.col("at") == F.col("of")).select(F.col("root").alias("lo"), F.col("to").alias("hi")).distinct()
         roots = large.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("root"))
-        small = large.join(roots, F.col("hi") == F.col("of"))
+        small = large.join(roots.hint("merge"), F.col("hi") == F.col("of"))
         held = (
             small.where("lo <> root").select(F.col("root").alias("lo"), F.col("lo").alias("hi"))
             .unionByName(roots.select(F.col("root").alias("lo"), F.col("of").alias("hi")))

@@ -11,7 +11,8 @@ finds them all; complete distances are then verified. Any number of fingerprints
 segment. Those that meet in a crowded entry are looked up by the whole fingerprint instead,
 where no more than 65 can meet.
 Documents with equal fingerprints are taken as one, so groups of copies of any size cost
-one fingerprint.
+one fingerprint. Joins are merge joins: a broadcast of fingerprints or groups would pass
+through the driver.
 """
 
 from __future__ import annotations
@@ -89,13 +90,13 @@ def links(prints: DataFrame, max_distance: int = 2, crowd: int = CROWD) -> DataF
     low, high = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT) - 1)), F.shiftrightunsigned("fingerprint", SEGMENT)
     table = distinct.select("fingerprint", F.posexplode(F.array(low, high)).alias("segment", "value"))
     sizes = table.groupBy("segment", "value").agg(F.count("*").alias("members"))
-    small = table.join(sizes.where(F.col("members") <= crowd), ["segment", "value"]).select("segment", "value", F.col("fingerprint").alias("b"))
+    small = table.join(sizes.where(F.col("members") <= crowd).hint("merge"), ["segment", "value"]).select("segment", "value", F.col("fingerprint").alias("b"))
     crowded = sizes.where(F.col("members") > crowd).select("segment", "value", F.lit(None).cast("long").alias("b"))
     lookups = table.select(F.col("fingerprint").alias("a"), "segment", F.explode(_one_bit_changes("value", SEGMENT if max_distance else 0)).alias("value"))
     entries = small.unionByName(crowded).withColumnsRenamed({"segment": "of", "value": "entry"})
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     found = (F.col("segment") == F.col("of")) & (F.col("value") == F.col("entry")) & (F.col("b").isNull() | near)
-    met = lookups.join(entries, found).select("a", "b").distinct().checkpoint()
+    met = lookups.join(entries.hint("merge"), found).select("a", "b").distinct().checkpoint()
     return met.where("b is not null").unionByName(_links_in_crowds(met.where("b is null").select("a"), max_distance))
 
 
@@ -121,12 +122,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     prints = fingerprints(docs, shingle_words).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     groups = components(links(classes, max_distance))
-    rooted = classes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = classes.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"),
     ).checkpoint()
     named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id")).withColumnRenamed("component", "root")
-    by_print = rooted.join(named, F.col("component") == F.col("root")).select(F.col("fingerprint").alias("class"), "component_id")
-    return prints.join(by_print, F.col("fingerprint") == F.col("class")).select("doc_id", "fingerprint", "component_id")
+    by_print = rooted.join(named.hint("merge"), F.col("component") == F.col("root")).select(F.col("fingerprint").alias("class"), "component_id")
+    return prints.join(by_print.hint("merge"), F.col("fingerprint") == F.col("class")).select("doc_id", "fingerprint", "component_id")
 
 
 def hex_fingerprint(column: str) -> F.Column:
@@ -149,9 +150,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "repeats")
     classes = counts.groupBy("fingerprint").agg(F.min(order).alias("first"))
     groups = components(links(prints, max_distance))
-    rooted = classes.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("component", "fingerprint"))
+    rooted = classes.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("component", "fingerprint"))
     stay = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias(_KEPT_ID), F.col("first.row").alias(_KEPT_ROW), "first.repeats").checkpoint()
     same = docs["doc_id"].eqNullSafe(F.col(_KEPT_ID)) & (row == F.col(_KEPT_ROW))
-    once = docs.join(stay.where("repeats = 1"), same, "left_semi")
-    twice = docs.join(stay.where("repeats > 1"), same, "left_semi").withColumn(_ROW, row).dropDuplicates([_ROW]).drop(_ROW)
+    once = docs.join(stay.where("repeats = 1").hint("merge"), same, "left_semi")
+    twice = docs.join(stay.where("repeats > 1").hint("merge"), same, "left_semi").withColumn(_ROW, row).dropDuplicates([_ROW]).drop(_ROW)
     return once.unionByName(twice)
