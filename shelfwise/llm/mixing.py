@@ -164,7 +164,7 @@ def add_copies(docs: DataFrame, size: Column, max_copies: int = 3, column: str =
     )
     earlier = Window.partitionBy("source", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     spread = slots.withColumn("earlier", F.coalesce(F.sum("in_slot").over(earlier), F.lit(0))).join(
-        whole, F.col("source").eqNullSafe(F.col("class_source")) & (F.col("size") == F.col("class_size")),
+        whole.hint("merge"), F.col("source").eqNullSafe(F.col("class_source")) & (F.col("size") == F.col("class_size")),
     ).select(
         F.col("source").alias("plan_source"), F.col("size").alias("plan_size"), F.col("slot").alias("plan_slot"),
         F.floor(F.col("copies") / F.col("n")).alias("each"),
@@ -172,7 +172,7 @@ def add_copies(docs: DataFrame, size: Column, max_copies: int = 3, column: str =
     )
     place = F.row_number().over(Window.partitionBy("plan_source", "plan_size", "plan_slot").orderBy("draw", "content"))
     return keyed.join(
-        spread,
+        spread.hint("merge"),
         F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("size") == F.col("plan_size")) & (F.col("slot") == F.col("plan_slot")),
     ).withColumn("taken", F.col("each") + F.when(place <= F.col("extra"), 1).otherwise(0)).select(
         *[F.col("row")[c].alias(c) for c in own], F.col("taken").alias(column),

@@ -16,6 +16,8 @@ text around it differs. So runs of ``PASSAGE_WORDS`` words are compared too, for
 They begin where the hash of a shingle is the least of ``REACH`` in a row, which depends on
 nothing but the words there: of any copied run of ``PASSAGE_WORDS + REACH - 1`` words, both
 places have a passage in common.
+
+Joins are merge joins: a broadcast of paragraphs would pass through the driver.
 """
 
 from __future__ import annotations
@@ -160,7 +162,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                         sets.append(np.unique(shingles[begin[k] : begin[k] + lines.sizes[k] - SHINGLE_WORDS + 1]).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["hash", "shingles"])
 
-    rows = docs.where("text is not null").select("doc_id", "text").join(by_doc, F.col("doc_id") == F.col("wanted_id"))
+    rows = docs.where("text is not null").select("doc_id", "text").join(by_doc.hint("merge"), F.col("doc_id") == F.col("wanted_id"))
     return rows.select("text", "wanted").mapInArrow(run, "hash long, shingles array<long>").dropDuplicates(["hash"])
 
 
@@ -169,7 +171,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("hash").alias("a_hash"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("hash").alias("b_hash"), F.col("shingles").alias("b_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
-    joined = pairs.join(left, F.col("a") == F.col("a_hash")).join(right, F.col("b") == F.col("b_hash"))
+    joined = pairs.join(left.hint("merge"), F.col("a") == F.col("a_hash")).join(right.hint("merge"), F.col("b") == F.col("b_hash"))
     return joined.withColumn("similarity", both / (F.size("a_set") + F.size("b_set") - both)).select(*pairs.columns, "similarity")
 
 
@@ -184,11 +186,11 @@ def _shared_bands(banded: DataFrame) -> DataFrame:
     several = F.min("hash").over(whole) < F.max("hash").over(whole)
     members = banded.withColumn("several", several).where("several").groupBy("band", "hash").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     crowds = members.groupBy(F.col("band").alias("of")).agg(F.count("*").alias("members"))
-    shared = members.join(crowds, F.col("band") == F.col("of")).drop("of")
+    shared = members.join(crowds.hint("merge"), F.col("band") == F.col("of")).drop("of")
     reach = shared.groupBy(F.col("hash").alias("who")).agg(F.sum("members").alias("reach"))
-    ranked = shared.join(reach, F.col("hash") == F.col("who")).select("band", F.struct("reach", "hash").alias("rank"))
+    ranked = shared.join(reach.hint("merge"), F.col("hash") == F.col("who")).select("band", F.struct("reach", "hash").alias("rank"))
     ends = ranked.groupBy(F.col("band").alias("of")).agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-    return shared.join(ends, F.col("band") == F.col("of")).select("band", "hash", "doc_id", F.col("low.hash").alias("least"), F.col("high.hash").alias("most"), "members")
+    return shared.join(ends.hint("merge"), F.col("band") == F.col("of")).select("band", "hash", "doc_id", F.col("low.hash").alias("least"), F.col("high.hash").alias("most"), "members")
 
 
 def _near_links(docs: DataFrame) -> DataFrame:
@@ -208,15 +210,15 @@ def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
     component that the links so far give.
     """
     labels = components(links)
-    labelled = shared.where("members > 3").join(labels, F.col("hash") == F.col("node"), "left").select("band", "hash", F.coalesce("component", "hash").alias("label"))
+    labelled = shared.where("members > 3").join(labels.hint("merge"), F.col("hash") == F.col("node"), "left").select("band", "hash", F.coalesce("component", "hash").alias("label"))
     split = labelled.groupBy(F.col("band").alias("of")).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return labelled.join(split, F.col("band") == F.col("of"), "left_semi").select("hash", "label").distinct().checkpoint()
+    return labelled.join(split.hint("merge"), F.col("band") == F.col("of"), "left_semi").select("hash", "label").distinct().checkpoint()
 
 
 def _with_uses(shingles: DataFrame) -> DataFrame:
     """Shingles that several sets have, with their ``uses``, the ``smallest`` such set, and each set's number ``m`` of them."""
     counts = shingles.groupBy(F.col("shingle").alias("counted")).agg(F.count("*").alias("uses"), F.min("n").alias("smallest"))
-    used = shingles.join(counts.where("uses > 1"), F.col("shingle") == F.col("counted")).drop("counted")
+    used = shingles.join(counts.where("uses > 1").hint("merge"), F.col("shingle") == F.col("counted")).drop("counted")
     return used.withColumn("m", F.count("*").over(Window.partitionBy("hash")))
 
 
@@ -235,19 +237,19 @@ def _rest_links(rest: DataFrame, sets: DataFrame) -> DataFrame:
     """
     share = SIMILARITY / (1 + SIMILARITY)
     least = F.ceil(F.col("n") * SIMILARITY - 1e-9)
-    shingles = sets.join(rest.withColumnRenamed("hash", "of"), F.col("hash") == F.col("of")).select("hash", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shingles = sets.join(rest.withColumnRenamed("hash", "of").hint("merge"), F.col("hash") == F.col("of")).select("hash", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     possible = _with_uses(shingles).where(F.col("smallest") <= F.col("m") / share - F.col("n") + 1e-6)
     partnered = possible.groupBy(F.col("hash").alias("of"), "n").agg(F.count("*").alias("held")).where(F.col("held") >= least).select("of")
-    left = _with_uses(shingles.join(partnered, F.col("hash") == F.col("of"), "left_semi").checkpoint())
+    left = _with_uses(shingles.join(partnered.hint("merge"), F.col("hash") == F.col("of"), "left_semi").checkpoint())
     ranked = left.withColumn("place", F.row_number().over(Window.partitionBy("hash").orderBy("uses", "shingle")))
     rare = ranked.where(F.col("place") <= F.col("m") - least + 1).select("shingle", "label", "hash", "n", "m", "place")
-    rare = rare.join(sets.select(F.col("hash").alias("of"), "shingles"), F.col("hash") == F.col("of")).drop("of").checkpoint()
+    rare = rare.join(sets.select(F.col("hash").alias("of"), "shingles").hint("merge"), F.col("hash") == F.col("of")).drop("of").checkpoint()
     x, y = (rare.select(*[F.col(c).alias(f"{name}_{c}") for c in rare.columns]) for name in "xy")
     # What two sets can share, given the places of a shared shingle in both; then what they do.
     most = F.least("x_place", "y_place") + F.least(F.col("x_m") - F.col("x_place"), F.col("y_m") - F.col("y_place"))
     needed = share * (F.col("x_n") + F.col("y_n")) - 1e-6
     near = (F.col("x_label") < F.col("y_label")) & (most >= needed) & (F.size(F.array_intersect("x_shingles", "y_shingles")) >= needed)
-    return x.join(y, (F.col("x_shingle") == F.col("y_shingle")) & near).select(F.col("x_hash").alias("a"), F.col("y_hash").alias("b")).distinct()
+    return x.join(y.hint("merge"), (F.col("x_shingle") == F.col("y_shingle")) & near).select(F.col("x_hash").alias("a"), F.col("y_hash").alias("b")).distinct()
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
@@ -263,10 +265,10 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     places = _occurrences(docs).distinct()
     first = F.struct("doc_id", "start")
     classes = places.groupBy(F.col("hash").alias("class")).agg(F.count("*").alias("places"), F.min(first).alias("first"))
-    clustered = classes.join(groups, F.col("class") == F.col("node"), "left").where("places > 1 or node is not null").withColumn("cluster", F.coalesce("component", "class")).checkpoint()
+    clustered = classes.join(groups.hint("merge"), F.col("class") == F.col("node"), "left").where("places > 1 or node is not null").withColumn("cluster", F.coalesce("component", "class")).checkpoint()
     firsts = clustered.groupBy(F.col("cluster").alias("of")).agg(F.min("first").alias("first"))
-    repeated = clustered.select("class", "cluster").join(firsts, F.col("cluster") == F.col("of")).select("class", "first")
-    return places.join(repeated, F.col("hash") == F.col("class")).select(
+    repeated = clustered.select("class", "cluster").join(firsts.hint("merge"), F.col("cluster") == F.col("of")).select("class", "first")
+    return places.join(repeated.hint("merge"), F.col("hash") == F.col("class")).select(
         "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") != F.col("first")).alias("removed"),
     )
@@ -280,7 +282,7 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """
     places = _occurrences(docs, _Lines.passages).distinct().checkpoint()
     several = places.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places")).where("places > 1")
-    met = places.join(several, F.col("hash") == F.col("of"), "left_semi")
+    met = places.join(several.hint("merge"), F.col("hash") == F.col("of"), "left_semi")
     # Both kinds of spans in order of their start: a passage is cut by the nearest removed paragraph on either side.
     cut = gone.select("doc_id", "start", "n_bytes", F.lit(True).alias("cut"))
     by_doc, end = Window.partitionBy("doc_id"), F.col("start") + F.col("n_bytes")
@@ -291,7 +293,7 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     outside = (F.coalesce("cut_before", F.lit(0)) <= F.col("start")) & (F.col("cut_after").isNull() | (F.col("cut_after") >= end))
     left = swept.where(F.col("cut").isNull() & outside).select("doc_id", "start", "n_bytes", "hash").checkpoint()
     repeated = left.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "n_bytes")).alias("first")).where("places > 1")
-    return left.join(repeated, F.col("hash") == F.col("of")).select(
+    return left.join(repeated.hint("merge"), F.col("hash") == F.col("of")).select(
         "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
         ((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("first.n_bytes"))).alias("removed"),
     )
@@ -335,4 +337,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns[text] = pa.array(texts, batch.schema.field(text).type)
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    return docs.join(gone, F.col("doc_id") == F.col(_OF), "left").drop(_OF).mapInArrow(run, docs.schema)
+    return docs.join(gone.hint("merge"), F.col("doc_id") == F.col(_OF), "left").drop(_OF).mapInArrow(run, docs.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.llm import graph, simhash
+from shelfwise.llm import graph, paragraphs, simhash
 
 
 def _plan(df) -> str:
@@ -48,3 +48,8 @@ def test_components(spark, plans):
     edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long")
     assert {tuple(r) for r in graph.components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
+def test_repeated_paragraphs(docs, plans):
+    paragraphs.without_repeats(docs).collect()
+    assert sum("SortMergeJoin" in p for p in plans) > 2 and not any("Broadcast" in p for p in plans)
