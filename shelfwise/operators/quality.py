@@ -351,6 +351,7 @@ def inventory_recounts(inventory: DataFrame) -> DataFrame:
 def exact_repeats(df: DataFrame, count_name: str = "n_copies") -> DataFrame:
     """Rows that occur more than once with every column equal, with their copy count.
 
-    One grouped aggregation over all columns; copies of a hot row collapse map-side.
+    Nearly all rows differ, so counting them where they are read would fill each task's memory
+    with as many rows as its part of a file has. They are dealt out first and then counted once.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)

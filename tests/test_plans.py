@@ -12,7 +12,7 @@ import re
 
 import pytest
 
-from shelfwise.operators import daily, reports, weekly
+from shelfwise.operators import daily, quality, reports, weekly
 from shelfwise.plans import jobs
 from shelfwise.sources.tables import CALENDAR, INVENTORY, SALES, STORE, read_table
 from tests.compare import assert_same_rows
@@ -136,3 +136,9 @@ def test_planning_starts_no_job(spark, sf001):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, sf001, large_input_planning):
+    plan = plan_text(quality.exact_repeats(read_table(spark, sf001, SALES)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, flags=re.M)
+    assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("HashAggregate")
