@@ -3,13 +3,15 @@
 An out-of-stock count opens an alert for its product and store, or prolongs the open one.
 The pair's next count with stock closes it. An alert lapses when the stream has passed
 a number of days after its latest out-of-stock count and the pair wasn't counted in them;
-a timer does this, so it needs no further count of the pair.
+every micro-batch looks for such alerts, so it needs no further count of the pair.
 
 Counts must arrive in date order. Rows of one date, product and store are one count, which is
 out of stock if any of them says so, also when they arrive in different micro-batches.
-Spark's state holds one row per pair with an open alert, or with one closed on the stream's
-latest date. Every micro-batch writes the alerts that it changed to its own folder of a
-change log, so a batch that runs again after a stop writes the same rows.
+Every micro-batch writes the alerts that it changed to its own folder of a change log, and
+with them those that the next one goes on from: open alerts, and those closed on the latest
+date. So a batch that runs again after a stop finds what it found before and writes the same rows.
+A batch's counts are grouped by pair in one shuffle, and only pairs with an alert or an
+out-of-stock count go through Python.
 """
 
 from __future__ import annotations
@@ -17,20 +19,20 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.streaming.sales import BATCH, run_to_end
 
 PAIR = ("prod_key", "store_key")
 OPEN, CLOSED, LAPSED = "open", "closed", "lapsed"
-DAY_MS = 86_400_000
 
-# Days are numbers since 1970 inside the state, which no time zone can shift.
-_ALERT = "opened long, last long, ended long, status string"
-_CHANGED = f"prod_key long, store_key long, {_ALERT}"
+# Days are numbers since 1970 inside the change log, which no time zone can shift.
+_ALERT = "struct<opened: long, last: long, ended: long, status: string>"
+_TYPES = dict.fromkeys((*PAIR, "opened", "last", "ended"), pa.int64()) | {
+    "status": pa.string(), "changed": pa.bool_(), "goes_on": pa.bool_()}
+_LOGGED = "prod_key long, store_key long, opened long, last long, ended long, status string, changed boolean, goes_on boolean"
 
 Alert = tuple[int, int, int | None, str]
 
@@ -53,29 +55,24 @@ def follow_counts(alert: Alert | None, counts: dict[int, bool], days: int) -> tu
     return alert, list(changed.values())
 
 
-def _follow_pair(days: int) -> Callable:
-    def follow(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        alert = state.get if state.exists else None
-        if state.hasTimedOut:
-            state.remove()
-            changed = [(*alert[:2], alert[1] + days, LAPSED)] if alert[3] == OPEN else []
-        else:
-            counts: dict[int, bool] = {}
-            for batch in batches:
-                for day, out in zip(batch["day"].tolist(), batch["out"].tolist()):
-                    counts[day] = counts.get(day, False) or out
-            alert, changed = follow_counts(alert, counts, days)
-            if alert and alert[3] != LAPSED:
-                state.update(alert)
-                until = alert[1] + days if alert[3] == OPEN else alert[2]
-                state.setTimeoutTimestamp(max(until * DAY_MS, state.getCurrentWatermarkMs() + 1))
-            elif state.exists:
-                state.remove()
-        if changed:
-            rows = pd.DataFrame(changed, columns=["opened", "last", "ended", "status"]).astype({"ended": "Int64"})
-            rows.insert(0, "prod_key", pair[0])
-            rows.insert(1, "store_key", pair[1])
-            yield rows
+def _follow_pairs(today: int | None, days: int) -> Callable:
+    """Rows of the change log from each pair's alert, ``counted`` days and those it was ``out`` of stock."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for prod, store, alert, counted, out in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                before = alert and tuple(alert.values())
+                alert, changed = follow_counts(before, {day: day in out for day in counted}, days)
+                changes = {a[0]: a for a in changed}
+                if alert and alert[3] == OPEN and today is not None and today > alert[1] + days:
+                    alert = changes[alert[0]] = (*alert[:2], alert[1] + days, LAPSED)
+                goes_on = alert is not None and (alert[3] == OPEN or (alert[3] == CLOSED and today in (None, alert[2])))
+                if goes_on and alert[0] not in changes:
+                    rows.append((prod, store, *alert, False, True))
+                rows += [(prod, store, *a, True, goes_on and a == alert) for a in changes.values()]
+            columns = zip(*rows) if rows else [[]] * len(_TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES.values(), strict=True)], list(_TYPES))
 
     return follow
 
@@ -83,23 +80,29 @@ def _follow_pair(days: int) -> Callable:
 def run_stockout_alerts_stream(counts: DataFrame, checkpoint_dir: str, changes_dir: str, days: int = 28) -> None:
     """Process every available stock count into the alerts' change log, then stop."""
     day = F.unix_date("cal_dt").cast("long")
-    seen = counts.select(
-        *PAIR, day.alias("day"), F.coalesce(F.col("out_of_stock_flg") == 1, F.lit(False)).alias("out"),
-        F.timestamp_seconds(day * (DAY_MS // 1000)).alias("at"),
-    )
-    # A millisecond of patience lets further rows of the latest date in.
-    changed = seen.withWatermark("at", "1 millisecond").groupBy(*PAIR).applyInPandasWithState(
-        _follow_pair(days), _CHANGED, _ALERT, "update", GroupStateTimeout.EventTimeTimeout)
+    seen = counts.select(*PAIR, day.alias("day"), F.when(F.col("out_of_stock_flg") == 1, day).alias("out"))
 
-    def write_batch(alerts: DataFrame, batch_id: int) -> None:
-        alerts.write.mode("overwrite").parquet(posixpath.join(changes_dir, f"{BATCH}={batch_id}"))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def folder(number: int) -> str:
+            return posixpath.join(changes_dir, f"{BATCH}={number}")
 
-    run_to_end(changed.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_dir)
+        rows = batch.withColumn("alert", F.lit(None).cast(_ALERT))
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(_LOGGED).parquet(folder(batch_id - 1)).where("goes_on")
+            earlier = earlier.select(*PAIR, F.struct("opened", "last", "ended", "status").alias("alert"))
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        pairs = rows.groupBy(*PAIR).agg(
+            F.max("alert").alias("alert"), F.collect_set("day").alias("counted"), F.collect_set("out").alias("out"),
+        ).where(F.col("alert").isNotNull() | (F.size("out") > 0))
+        today = batch.agg(F.max("day")).first()[0]
+        pairs.mapInArrow(_follow_pairs(today, days), _LOGGED).write.mode("overwrite").parquet(folder(batch_id))
+
+    run_to_end(seen.writeStream.foreachBatch(write_batch), checkpoint_dir)
 
 
 def current_alerts(spark: SparkSession, changes_dir: str) -> DataFrame:
     """One row per alert as the stream has left it."""
-    latest = spark.read.parquet(changes_dir).groupBy(*PAIR, "opened").agg(
+    latest = spark.read.parquet(changes_dir).where("changed").groupBy(*PAIR, "opened").agg(
         F.max_by(F.struct("last", "ended", "status"), BATCH).alias("now"))
 
     def date(name: str):
