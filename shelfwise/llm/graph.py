@@ -27,7 +27,7 @@ def components(edges: DataFrame, max_steps: int = 100) -> DataFrame:
     for _ in range(max_steps):
         both = held.select(F.col("lo").alias("at"), F.col("hi").alias("to")).unionByName(held.select(F.col("hi").alias("at"), F.col("lo").alias("to")))
         least = both.groupBy("at").agg(F.least(F.min("to"), F.col("at")).alias("root")).withColumnRenamed("at", "of")
-        large = both.where("to > at").join(least.hint("merge"), F.col("at") == F.col("of")).select(F.col("root").alias("lo"), F.col("to").alias("hi")).distinct()
+        large = both.where("to > at").join(least.hint("merge"), F.col("at") == F.col("of")).select(F.col("root").alias("lo"), F.col("to").alias("hi"))
         roots = large.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("root"))
         small = large.join(roots.hint("merge"), F.col("hi") == F.col("of"))
         held = (

@@ -194,22 +194,25 @@ def _shared_bands(banded: DataFrame) -> DataFrame:
 
 
 def _near_links(docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between classes of paragraphs that are similar but not equal."""
+    """Links ``a, b`` that connect the classes of paragraphs that are similar but not equal.
+
+    Classes that are connected by the first comparisons are linked to one of them only.
+    """
     shared = _shared_bands(_banded(docs)).checkpoint()
     partners = shared.select(F.col("hash").alias("one"), F.explode(F.array("least", "most")).alias("other"))
     pairs = partners.where("one <> other").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
     sets = _shingle_sets(docs, shared.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))).checkpoint()
     links = _similar(pairs, sets).where(F.col("similarity") >= SIMILARITY).select("a", "b").checkpoint()
-    return links.unionByName(_rest_links(_unsettled(shared, links), sets))
+    labels = components(links)
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_rest_links(_unsettled(shared, labels), sets))
 
 
-def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """``hash, label`` of the classes in bands where some pairs are neither compared nor linked.
 
     With up to three members, the ends of a band have met everyone. ``label`` names the
-    component that the links so far give.
+    component that the links so far give, as ``labels`` has it.
     """
-    labels = components(links)
     labelled = shared.where("members > 3").join(labels.hint("merge"), F.col("hash") == F.col("node"), "left").select("band", "hash", F.coalesce("component", "hash").alias("label"))
     split = labelled.groupBy(F.col("band").alias("of")).agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     return labelled.join(split.hint("merge"), F.col("band") == F.col("of"), "left_semi").select("hash", "label").distinct().checkpoint()
@@ -280,9 +283,9 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
     Those paragraphs don't count, or the only copy left could be in one of them. A passage
     that overlaps its own first copy, as in a text that repeats one word, stays.
     """
-    places = _occurrences(docs, _Lines.passages).distinct().checkpoint()
-    several = places.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places")).where("places > 1")
-    met = places.join(several.hint("merge"), F.col("hash") == F.col("of"), "left_semi")
+    # Most passages occur once. They go in the first shuffle, and nothing is written for them again.
+    places = _occurrences(docs, _Lines.passages).withColumn("places", F.count("*").over(Window.partitionBy("hash")))
+    met = places.where("places > 1").drop("places")
     # Both kinds of spans in order of their start: a passage is cut by the nearest removed paragraph on either side.
     cut = gone.select("doc_id", "start", "n_bytes", F.lit(True).alias("cut"))
     by_doc, end = Window.partitionBy("doc_id"), F.col("start") + F.col("n_bytes")
@@ -291,7 +294,7 @@ def _repeated_passages(docs: DataFrame, gone: DataFrame) -> DataFrame:
         "cut_after": F.min(F.when(F.col("cut"), F.col("start"))).over(by_doc.orderBy(F.col("start").desc()).rangeBetween(Window.unboundedPreceding, 0)),
     })
     outside = (F.coalesce("cut_before", F.lit(0)) <= F.col("start")) & (F.col("cut_after").isNull() | (F.col("cut_after") >= end))
-    left = swept.where(F.col("cut").isNull() & outside).select("doc_id", "start", "n_bytes", "hash").checkpoint()
+    left = swept.where(F.col("cut").isNull() & outside).select("doc_id", "start", "n_bytes", "hash").distinct().checkpoint()
     repeated = left.groupBy(F.col("hash").alias("of")).agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "n_bytes")).alias("first")).where("places > 1")
     return left.join(repeated.hint("merge"), F.col("hash") == F.col("of")).select(
         "doc_id", "start", "n_bytes", "hash", F.col("first.doc_id").alias("first_doc_id"),
