@@ -70,7 +70,8 @@ def append_lines(lines: DataFrame, store: str) -> None:
     left out, so a replayed micro-batch adds nothing. ``lines`` is read twice.
     """
     known = _changes(lines.sparkSession, store).select(ENTRY).distinct()
-    new = lines.join(known, ENTRY, "left_anti")
+    # Names of entries are few. Without a broadcast, all lines of an entry would go to one task.
+    new = lines.join(F.broadcast(known), ENTRY, "left_anti")
     (
         new.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")  # replaces what a stopped write has left

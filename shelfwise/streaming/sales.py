@@ -172,7 +172,8 @@ def run_weekly_fact_stream(spark: SparkSession, lines: DataFrame, inventory: Dat
             publish_fact_without_lines(spark, lines.schema, inventory, calendar, fact_path)
         weeks_of_days = calendar.select(F.col("cal_dt").alias("trans_dt"), WEEK)
         # The batch is used several times (stored, then scanned for its weeks): keep it meanwhile.
-        dated = batch.join(weeks_of_days, "trans_dt", "left").withColumn(ENTRY, F.lit(f"batch-{batch_id}")).persist()
+        # Lines are dealt out by week first, or every task would write a small file for every week.
+        dated = batch.join(weeks_of_days, "trans_dt", "left").hint("rebalance", WEEK).withColumn(ENTRY, F.lit(f"batch-{batch_id}")).persist()
         try:
             append_lines(dated, lines_dir)
             weeks = [r[WEEK] for r in dated.select(WEEK).distinct().collect()]
