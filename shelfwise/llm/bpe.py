@@ -241,16 +241,20 @@ def encode(docs: DataFrame, vocabulary_file: str, digests: bool = False) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(vocabulary.value)
-        for batch in batches:
-            done = 0
-            for ids, decoded in coder.encode([t or "" for t in batch.column(1).to_pylist()]):
-                count = pc.add(pc.count_substring(ids, " "), pc.cast(pc.greater(pc.binary_length(ids), 0), pa.int64()))
-                if digests:
-                    columns = [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in c.to_pylist()], pa.string()) for c in (ids, decoded)]
-                else:
-                    columns = [pa.array([np.array(x.split(), np.int32) for x in ids.to_pylist()], pa.list_(pa.int32())), decoded.cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(ids)), count, *columns], ["doc_id", "n_tokens", "a", "b"])
-                done += len(ids)
+        try:
+            for batch in batches:
+                done = 0
+                for ids, decoded in coder.encode([t or "" for t in batch.column(1).to_pylist()]):
+                    count = pc.add(pc.count_substring(ids, " "), pc.cast(pc.greater(pc.binary_length(ids), 0), pa.int64()))
+                    if digests:
+                        columns = [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in c.to_pylist()], pa.string()) for c in (ids, decoded)]
+                    else:
+                        columns = [pa.array([np.array(x.split(), np.int32) for x in ids.to_pylist()], pa.list_(pa.int32())), decoded.cast(pa.string())]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(ids)), count, *columns], ["doc_id", "n_tokens", "a", "b"])
+                    done += len(ids)
+        finally:
+            # The worker lives on for other work, and Arrow would keep what the largest batch took.
+            pa.default_memory_pool().release_unused()
 
     kinds = ("ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>, decoded string")
     names = [f.split(" ")[0] for f in kinds.split(", ")]
