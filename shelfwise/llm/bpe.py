@@ -10,7 +10,9 @@ word is merged on its own. Instead of merging every word, a task
    words together against the known verdicts;
 3. merges only the words that fail.
 
-Words repeat, so each Python worker keeps a bounded memory of words it has encoded.
+Words repeat, so each Python worker keeps a bounded memory of words it has encoded. Workers live
+on beside the tasks of other work, so it is held in Arrow and numpy arrays, at some dozens of
+bytes a word.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import itertools
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ LATIN = 0x250
 #: Stands for the vocabulary's word end inside a worker; no byte is written as this letter.
 END = "\ue000"
 #: Characters of text put through one round of speculation.
-ROUND_CHARS = 4_000_000
+ROUND_CHARS = 1_000_000
 
 
 def _byte_letters() -> list[str]:
@@ -82,16 +84,22 @@ class WordBpe:
         for token in self.ids:
             self.longest[token[:2]] = max(self.longest.get(token[:2], 1), len(token))
         self.letters = _byte_letters()
-        self.normalizer = Tokenizer.from_str(vocabulary).normalizer
+        # Only the normal form is needed of the library's tokenizer, which is built without entries.
+        bare = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.normalizer = Tokenizer.from_str(json.dumps(bare)).normalizer
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split_any = Split(Regex(split), "removed", invert=True)
         self.split_latin = _latin_words("|".join(x for x in split.split("|") if x.startswith("'"))).findall
         self.other = re.compile(f"[^\\x00-{chr(LATIN - 1)}]").search
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.verdicts: dict[int, bool] = {}
-        #: Of every known word, its ids and their texts, each joined by spaces.
-        self.known: dict[str, str] = {}
-        self.read: dict[str, str] = {}
+        #: Pairs of tokens that were tested, in order, and whether merging gives them back.
+        self.pairs, self.verdicts = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start the memory of words afresh, with special tokens only."""
+        #: Known words, and of each its ids and their texts, joined by spaces.
+        self.known = [pa.array(x, pa.string()) for x in (self.special, map(str, self.special.values()), self.special)]
 
     def merge(self, parts: list[str]) -> list[str]:
         """Exact merging: the adjacent pair of lowest rank first, leftmost among equals.
@@ -144,9 +152,18 @@ class WordBpe:
         tokens = [self.spelled[t] for t in (left - 1, right) if t >= 0]
         return self.merge(self.symbols("".join(tokens))) == tokens
 
-    def learn(self, words: Iterable[str]) -> None:
+    def _verified(self, pairs: np.ndarray) -> np.ndarray:
+        """The verdicts of distinct pairs in order; new ones are tested and remembered."""
+        if len(self.pairs) > 4 * KNOWN_WORDS:
+            self.pairs, self.verdicts = self.pairs[:0], self.verdicts[:0]
+        new = np.setdiff1d(pairs, self.pairs, assume_unique=True)
+        at = np.searchsorted(self.pairs, new)
+        self.verdicts = np.insert(self.verdicts, at, np.fromiter(map(self._holds, new.tolist()), bool, len(new)))
+        self.pairs = np.insert(self.pairs, at, new)
+        return self.verdicts[np.searchsorted(self.pairs, pairs)]
+
+    def learn(self, words: list[str]) -> None:
         """Encode new words: speculate on all, verify all adjacent pairs, merge the failures."""
-        words = list(words)
         spelled = [(w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode()))) + END for w in words]
         guesses = list(map(self.longest_match, spelled))
         sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
@@ -156,19 +173,16 @@ class WordBpe:
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
         left[starts] = 0  # a first token is tested alone
         pairs, which = np.unique(left * (len(self.text_of) + 1) + right, return_inverse=True)
-        if len(self.verdicts) > 4 * KNOWN_WORDS:
-            self.verdicts.clear()
-        for key in pairs.tolist():
-            if key not in self.verdicts:
-                self.verdicts[key] = self._holds(key)
-        good = np.fromiter(map(self.verdicts.__getitem__, pairs.tolist()), bool, len(pairs))[which]
+        good = self._verified(pairs)[which]
         right_words = np.zeros(len(words), bool)
         if len(starts):
             right_words[sizes > 0] = np.logical_and.reduceat(good, starts)
-        for word, text, guess, right_word in zip(words, spelled, guesses, right_words.tolist(), strict=True):
+        found, read = [], []
+        for text, guess, right_word in zip(spelled, guesses, right_words.tolist(), strict=True):
             ids = guess if right_word else [self.ids[t] for t in self.merge(self.symbols(text)) if t in self.ids]
-            self.known[word] = " ".join(map(str, ids))
-            self.read[word] = " ".join([self.text_of[t] for t in ids])
+            found.append(" ".join(map(str, ids)))
+            read.append(" ".join([self.text_of[t] for t in ids]))
+        self.known = [pa.concat_arrays([old, pa.array(new, pa.string())]) for old, new in zip(self.known, (words, found, read), strict=True)]
 
     def words(self, text: str) -> list[str]:
         """Lower-case words of a text without special tokens."""
@@ -196,19 +210,15 @@ class WordBpe:
             split = [self.split(t) for t in texts[at:to]]
             ends = np.cumsum([0, *map(len, split)], dtype=np.int32)
             words = pa.array(itertools.chain.from_iterable(split), pa.string(), size=int(ends[-1])).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                self.read.clear()
-            if not self.known:
-                self.known |= {t: str(i) for t, i in self.special.items()}
-                self.read |= {t: t for t in self.special}
-            if new := [w for w in distinct if w not in self.known]:
-                self.learn(new)
-            yield tuple(
-                pc.binary_join(pa.ListArray.from_arrays(ends, pa.array(map(of.__getitem__, distinct), pa.string(), size=len(distinct)).take(words.indices)), " ")
-                for of in (self.known, self.read)
-            )
+            del split
+            if len(self.known[0]) > KNOWN_WORDS:
+                self.forget()
+            places = pc.index_in(words.dictionary, self.known[0])
+            if places.null_count:
+                self.learn(words.dictionary.filter(places.is_null()).to_pylist())
+                places = pc.index_in(words.dictionary, self.known[0])
+            places = places.take(words.indices)
+            yield tuple(pc.binary_join(pa.ListArray.from_arrays(ends, of.take(places)), " ") for of in self.known[1:])
             at = to
 
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -240,6 +242,19 @@ def test_bpe_equals_the_library(odd_docs, no_docs):
     assert bpe.encode(no_docs, path, digests=True).isEmpty()
 
 
+def test_remembered_words_take_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        coder = bpe.WordBpe(file.read())
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))[np.random.default_rng(8).integers(0, 26, (60_000, 8))]
+    text = " ".join(map("".join, letters))
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    assert [len(ids) for ids, _ in coder.encode([text])] == [1]
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 120 * len(letters)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.normal(size=(900, 12)) * rng.exponential(size=(900, 1)) * 20).round().astype(int)
